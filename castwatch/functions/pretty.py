@@ -1,0 +1,31 @@
+"""Indented JSON rendering as a vectorized (Arrow-batched) pandas function."""
+
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
+
+# Ship this module's functions to executors by value, so Python workers need
+# no copy of the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _indent_one(text, indent):
+    if text is None:
+        return None
+    try:
+        return json.dumps(json.loads(text), indent=indent, ensure_ascii=False)
+    except ValueError:
+        return text
+
+
+def indent_json(indent: int = 2):
+    """A pandas UDF that re-indents compact JSON text; text that is not JSON passes through."""
+
+    @F.pandas_udf("string")
+    def indent_texts(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: _indent_one(t, indent))
+
+    return indent_texts
