@@ -149,6 +149,24 @@ def device_points(devices: DataFrame) -> DataFrame:
     )
 
 
+def latest_registration_points(devices: DataFrame) -> DataFrame:
+    """One location per machine: the point of its newest device document.
+
+    A machine registered again after a move is placed where its latest
+    registration says; used where a long-running job must not stop on a
+    re-registration.
+    """
+    points = device_points(devices.select("id", "json_document", "created_on").withColumnRenamed("created_on", "_at"))
+    dated = points.join(devices.select("id", F.col("created_on").alias("_at")), "id")
+    newest = F.max_by(F.struct("lon", "lat"), F.struct("_at", "id"))
+    return (
+        dated.filter(F.col("id_machine").isNotNull())
+        .groupBy("id_machine")
+        .agg(newest.alias("p"))
+        .select("id_machine", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"))
+    )
+
+
 def typed_candidates(devices: DataFrame) -> DataFrame:
     """The typed table's six columns, projected from every device document."""
     parsed = J.parse("json_document")

@@ -90,7 +90,7 @@ def latest_per_key(df: DataFrame, key: str = "id_machine", time_col: str = "crea
     """
     base = df.filter(F.col(key).isNotNull() & F.col(time_col).isNotNull())
     latest = base.groupBy(key).agg(F.max(time_col).alias(time_col))
-    return base.join(latest, [key, time_col], "left_semi")
+    return base.join(latest, [key, time_col], "left_semi").select(*df.columns)
 
 
 def current_readings(collection: DataFrame, as_of=None, horizon: str = DEFAULT_HORIZON) -> DataFrame:
@@ -132,7 +132,7 @@ def latest_per_window(windows: DataFrame, key: str = "id_machine", time_col: str
     """Per ``(as_of, key)``, the rows at the greatest time; ties all kept."""
     base = windows.filter(F.col(key).isNotNull())
     latest = base.groupBy("as_of", key).agg(F.max(time_col).alias(time_col))
-    return base.join(latest, ["as_of", key, time_col], "left_semi")
+    return base.join(latest, ["as_of", key, time_col], "left_semi").select(*windows.columns)
 
 
 def dropouts(collection: DataFrame, horizon: str = DEFAULT_HORIZON, key: str = "id_machine",

@@ -42,6 +42,16 @@ def append_metrics(spark: SparkSession, batch: DataFrame, path: str,
                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Append a batch of raw readings to the collection at ``path``; return the collection.
 
+    See :func:`append_new_metrics`, which also returns the rows that were added.
+    """
+    append_new_metrics(spark, batch, path, bucket_seconds)
+    return read_collection(spark, path)
+
+
+def append_new_metrics(spark: SparkSession, batch: DataFrame, path: str,
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Append a batch of raw readings to the collection at ``path``; return the added rows.
+
     The collection keeps each id's earliest arrival. New ids are appended; ids
     already stored at an earlier or equal time are skipped, so replays and
     reruns add nothing. If the batch holds an earlier arrival of a stored id
@@ -91,7 +101,7 @@ def append_metrics(spark: SparkSession, batch: DataFrame, path: str,
             .partitionBy("time_bucket")
             .parquet(path)
         )
-    return read_collection(spark, path)
+    return staged_append
 
 
 def partition_by_time(spark: SparkSession, collection: DataFrame, path: str,
