@@ -49,7 +49,7 @@ def append_metrics(spark: SparkSession, batch: DataFrame, path: str,
 
 
 def append_new_metrics(spark: SparkSession, batch: DataFrame, path: str,
-                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS, staging: str | None = None) -> DataFrame:
     """Append a batch of raw readings to the collection at ``path``; return the added rows.
 
     The collection keeps each id's earliest arrival. New ids are appended; ids
@@ -57,44 +57,55 @@ def append_new_metrics(spark: SparkSession, batch: DataFrame, path: str,
     reruns add nothing. If the batch holds an earlier arrival of a stored id
     (loads appended out of order), the ranges holding the later copy are
     rewritten without it, so any order of loads gives the same collection.
-    """
-    incoming = to_collection_rows(first_arrivals(batch), bucket_seconds)
-    if not path_exists(spark, path):
-        _write(incoming, path, "error")
-        return read_collection(spark, path)
-
-    stored = read_collection(spark, path)
-    stored_keys = stored.select("id", "created_on", "time_bucket").join(
-        incoming.select("id"), "id", "left_semi"
-    )
-    first = (
-        stored_keys.select("id", "created_on")
-        .unionByName(incoming.select("id", "created_on"))
-        .groupBy("id")
-        .agg(F.min("created_on").alias("_first"))
-    )
-    to_append = (
-        incoming.join(first, "id")
-        .filter(F.col("created_on") == F.col("_first"))
-        .drop("_first")
-        .join(stored_keys.select("id", "created_on"), ["id", "created_on"], "left_anti")
-    )
-    superseded = stored_keys.join(first, "id").filter(F.col("created_on") > F.col("_first")).drop("_first")
 
-    # Materialize both decisions before touching the stored files.
-    staging = fresh_path(spark, "append-staging")
-    to_append.write.parquet(f"{staging}/append")
-    superseded.write.parquet(f"{staging}/superseded")
+    The decision (rows to add, rows superseded) is written to ``staging``
+    before the collection changes. Passing the same ``staging`` folder for a
+    retried batch reuses that decision, so a retry after a failure at any
+    point returns the same rows and leaves the collection as one run would.
+    """
+    staging = staging or fresh_path(spark, "append-staging")
+    exists = path_exists(spark, path)
+    if not path_exists(spark, f"{staging}/append/_SUCCESS"):
+        incoming = to_collection_rows(first_arrivals(batch), bucket_seconds)
+        if exists:
+            stored_keys = read_collection(spark, path).select("id", "created_on", "time_bucket").join(
+                incoming.select("id"), "id", "left_semi"
+            )
+        else:
+            stored_keys = spark.createDataFrame([], "id string, created_on timestamp, time_bucket bigint")
+        first = (
+            stored_keys.select("id", "created_on")
+            .unionByName(incoming.select("id", "created_on"))
+            .groupBy("id")
+            .agg(F.min("created_on").alias("_first"))
+        )
+        to_append = (
+            incoming.join(first, "id")
+            .filter(F.col("created_on") == F.col("_first"))
+            .drop("_first")
+            .join(stored_keys.select("id", "created_on"), ["id", "created_on"], "left_anti")
+        )
+        superseded = stored_keys.join(first, "id").filter(F.col("created_on") > F.col("_first")).drop("_first")
+        superseded.write.mode("overwrite").parquet(f"{staging}/superseded")
+        # Written last: its commit marks the decision as complete.
+        to_append.write.mode("overwrite").parquet(f"{staging}/append")
     staged_append = spark.read.schema(COLLECTION).parquet(f"{staging}/append").select(*STORED)
     staged_superseded = spark.read.parquet(f"{staging}/superseded")
 
-    _write(staged_append, path, "append")
+    pending = staged_append
+    if exists:
+        already = read_collection(spark, path).select("id", "created_on").join(
+            staged_append.select("id"), "id", "left_semi"
+        )
+        pending = staged_append.join(already, ["id", "created_on"], "left_anti").select(*STORED)
+    _write(pending, path, "append" if exists else "error")
     if staged_superseded.limit(1).count():
         buckets = staged_superseded.select("time_bucket").distinct()
         affected = read_collection(spark, path).join(buckets, "time_bucket", "left_semi")
         kept = affected.join(staged_superseded.select("id", "created_on"), ["id", "created_on"], "left_anti")
-        kept.write.parquet(f"{staging}/rewrite")
-        rewrite = spark.read.schema(COLLECTION).parquet(f"{staging}/rewrite").select(*STORED)
+        rewrite_path = fresh_path(spark, "append-rewrite")
+        kept.write.parquet(rewrite_path)
+        rewrite = spark.read.schema(COLLECTION).parquet(rewrite_path).select(*STORED)
         (
             rewrite.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -85,7 +85,8 @@ class FleetStream:
         started = time.time()
         batch = batch.persist()
         try:
-            new_rows = append_new_metrics(spark, batch, self.collection)
+            staging = f"{self.table('appended')}/batch={batch_id:020d}"
+            new_rows = append_new_metrics(spark, batch, self.collection, staging=staging)
             if "ingest" in self.stages and self.registered is not None:
                 write_batch(Q.quarantine(batch, self.registered), self.table("rejects"), batch_id)
             if self.stages & {"latest", "layers"}:
