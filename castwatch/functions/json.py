@@ -33,6 +33,22 @@ def parse(doc: Column | str) -> Column:
     return F.try_parse_json(_col(doc))
 
 
+# Name of the parsed-document column added by :func:`with_parsed`.
+PARSED = "_parsed"
+
+
+def with_parsed(df, doc: str = "json_document", name: str = PARSED):
+    """``df`` plus the document parsed once into VARIANT column ``name``.
+
+    The column is produced by a one-row-in, one-row-out generator. The
+    optimizer cannot push a filter on a field of the document beneath a
+    generator, so it never inlines the parse into that filter; every field is
+    then read from the one parsed value.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns], parse(doc).alias(name))
+    return df.select(F.inline(F.array(row)))
+
+
 def is_object(doc: Column | str, parsed: Column | str) -> Column:
     """True when the text parsed and is a JSON object (not an array or scalar)."""
     return _col(parsed).isNotNull() & _col(doc).rlike(r"^\s*[{]")

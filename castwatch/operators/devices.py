@@ -20,16 +20,16 @@ TEXT_FIELDS = ["id_machine", "country", "state", "city"]
 
 def project_fields(devices: DataFrame, fields: list[str] = TEXT_FIELDS, keep: list[str] | None = None) -> DataFrame:
     """``id`` (or ``keep``) and each named top-level field as exact text."""
-    parsed = J.parse("json_document")
+    parsed = F.col(J.PARSED)
     keep = ["id"] if keep is None else keep
-    return devices.select(*keep, *[J.text_at(parsed, f"$.{f}").alias(f) for f in fields])
+    return J.with_parsed(devices).select(*keep, *[J.text_at(parsed, f"$.{f}").alias(f) for f in fields])
 
 
 def id_consistency(devices: DataFrame) -> DataFrame:
     """Each row's key beside its document's ``_id`` and whether they agree exactly."""
-    parsed = J.parse("json_document")
+    parsed = F.col(J.PARSED)
     oid = J.object_id(parsed)
-    return devices.select(
+    return J.with_parsed(devices).select(
         "id",
         oid.alias("object_id"),
         F.coalesce(oid == F.col("id"), F.lit(False)).alias("consistent"),
@@ -99,8 +99,8 @@ def json_array_agg(top: DataFrame, field: str = "state") -> DataFrame:
 
 def sort_by_field(devices: DataFrame, field: str = "state") -> DataFrame:
     """Device rows ordered by the exact text of ``field`` (binary order), NULL last."""
-    parsed = J.parse("json_document")
-    return devices.select(
+    parsed = F.col(J.PARSED)
+    return J.with_parsed(devices).select(
         "id", J.text_at(parsed, f"$.{field}").alias(field), "json_document"
     ).orderBy(F.asc_nulls_last(field))
 
@@ -124,7 +124,9 @@ def serialize_pretty(devices: DataFrame, indent: int = 2) -> DataFrame:
 
 def reregistered(devices: DataFrame) -> DataFrame:
     """Machine ids with more than one device document, and when they were registered."""
-    fields = devices.select("created_on", J.text_at(J.parse("json_document"), "$.id_machine").alias("id_machine"))
+    fields = J.with_parsed(devices).select(
+        "created_on", J.text_at(F.col(J.PARSED), "$.id_machine").alias("id_machine")
+    )
     return (
         fields.filter(F.col("id_machine").isNotNull())
         .groupBy("id_machine")
@@ -139,9 +141,9 @@ def reregistered(devices: DataFrame) -> DataFrame:
 
 def device_points(devices: DataFrame) -> DataFrame:
     """``id``, ``id_machine`` and the GeoJSON Point as ``lon``, ``lat`` (NULL otherwise)."""
-    parsed = J.parse("json_document")
+    parsed = F.col(J.PARSED)
     point = J.point_at(parsed, "$.geometry")
-    return devices.select(
+    return J.with_parsed(devices).select(
         "id",
         J.text_at(parsed, "$.id_machine").alias("id_machine"),
         point["lon"].alias("lon"),
@@ -169,9 +171,9 @@ def latest_registration_points(devices: DataFrame) -> DataFrame:
 
 def typed_candidates(devices: DataFrame) -> DataFrame:
     """The typed table's six columns, projected from every device document."""
-    parsed = J.parse("json_document")
+    parsed = F.col(J.PARSED)
     point = J.point_at(parsed, "$.geometry")
-    return devices.select(
+    return J.with_parsed(devices).select(
         *[J.text_at(parsed, f"$.{f}").alias(f) for f in TEXT_FIELDS],
         point.alias("geometry"),
     )

@@ -21,8 +21,8 @@ def sensor_profile(metric_docs: DataFrame) -> DataFrame:
 
     One pass with partial aggregation; the one-row result is unpivoted.
     """
-    parsed = J.parse("json_document")
-    kinds = metric_docs.select(
+    parsed = F.col(J.PARSED)
+    kinds = J.with_parsed(metric_docs).select(
         J.is_object("json_document", parsed).alias("_obj"),
         *[J.number_kind(parsed, f"$.{s}").alias(s) for s in SENSORS],
     ).filter("_obj")
@@ -37,14 +37,14 @@ def sensor_profile(metric_docs: DataFrame) -> DataFrame:
 
 def malformed(metric_docs: DataFrame) -> DataFrame:
     """Distinct ``(id, created_on)`` rows that are not a JSON object or whose ``_id`` disagrees."""
-    parsed = J.parse("json_document")
+    parsed = F.col(J.PARSED)
     oid = J.object_id(parsed)
     problem = (
         F.when(~J.is_object("json_document", parsed), F.lit("malformed"))
         .when(oid.isNull() | (oid != F.col("id")), F.lit("id_mismatch"))
     )
     return (
-        metric_docs.select("id", "created_on", problem.alias("problem"))
+        J.with_parsed(metric_docs).select("id", "created_on", problem.alias("problem"))
         .filter(F.col("problem").isNotNull())
         .distinct()
     )
@@ -70,8 +70,8 @@ def quarantine(metric_docs: DataFrame, registered: DataFrame) -> DataFrame:
     documents. Reasons in order: malformed, no_machine, unknown_machine,
     bad_sensor. Keeps ``json_document`` so the raw row can be stored.
     """
-    parsed = J.parse("json_document")
-    rows = metric_docs.select(
+    parsed = F.col(J.PARSED)
+    rows = J.with_parsed(metric_docs).select(
         "id", "created_on", "load_id", "json_document",
         J.is_object("json_document", parsed).alias("_obj"),
         machine_id(parsed).alias("id_machine"),

@@ -35,8 +35,8 @@ def conform(metric_docs: DataFrame) -> DataFrame:
     their source names. Undeclared fields are dropped; a document that is not a
     JSON object reads as all NULL.
     """
-    parsed = J.parse("json_document")
-    return metric_docs.select(
+    parsed = F.col(J.PARSED)
+    return J.with_parsed(metric_docs).select(
         "id",
         "created_on",
         "load_id",
@@ -52,8 +52,8 @@ def flatten(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     ``keep`` lists input columns to carry along in front (for example ``id``).
     """
-    parsed = J.parse("json_document")
-    return df.select(*(keep or []), machine_id(parsed).alias("id_machine"), *sensor_columns(parsed))
+    parsed = F.col(J.PARSED)
+    return J.with_parsed(df).select(*(keep or []), machine_id(parsed).alias("id_machine"), *sensor_columns(parsed))
 
 
 def recent(df: DataFrame, as_of=None, horizon: str = DEFAULT_HORIZON, time_col: str = "created_on") -> DataFrame:

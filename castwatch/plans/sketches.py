@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from castwatch.operators import sketches as K
 from castwatch.operators import telemetry as T
 from castwatch.sources import tables
-from castwatch.sources.collection import collection
+from castwatch.functions import json as J
+from castwatch.sources.collection import collection, machine_id
 
 
 def sensor_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,5 +21,6 @@ def sensor_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_machines_per_hour_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct reporting machines per UTC hour of arrival."""
-    rows = T.flatten(tables.metric_docs(spark, folder), keep=["created_on"]).select("created_on", "id_machine")
+    raw = tables.spread(tables.metric_docs(spark, folder))
+    rows = J.with_parsed(raw).select("created_on", machine_id(F.col(J.PARSED)).alias("id_machine"))
     return K.distinct_per_hour(rows)

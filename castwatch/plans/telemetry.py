@@ -17,12 +17,12 @@ from castwatch.sources.storage import path_exists, read_latest, write_version
 
 def flatten_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading as ``id_machine`` and 12 typed sensors (one rename)."""
-    return T.flatten(tables.metric_docs(spark, folder))
+    return T.flatten(tables.spread(tables.metric_docs(spark, folder)))
 
 
 def conform_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading cast to its 14 declared fields, keeping id, arrival and load."""
-    return T.conform(tables.metric_docs(spark, folder))
+    return T.conform(tables.spread(tables.metric_docs(spark, folder)))
 
 
 def recent_window(spark: SparkSession, folder: str, as_of=None, horizon: str = DEFAULT_HORIZON) -> DataFrame:

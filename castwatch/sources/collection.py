@@ -65,8 +65,8 @@ def time_bucket(created_on: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS,
 
 def to_collection_rows(first: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS, floor: str | None = None) -> DataFrame:
     """Shape first arrivals as stored rows: add ``id_machine`` and ``time_bucket``."""
-    parsed = J.parse("json_document")
-    return first.select(
+    parsed = F.col(J.PARSED)
+    return J.with_parsed(first).select(
         "id",
         "created_on",
         "load_id",

@@ -23,8 +23,9 @@ def parse_dump(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(accepted, rejected)``: accepted has ``id``, ``line_no`` and
     ``json_document``; rejected has ``line_no``, ``reason`` and ``line``.
     """
-    parsed = J.parse("line")
-    rows = lines.filter(F.trim(F.regexp_replace("line", r"\s", " ")) != "").select(
+    parsed = F.col(J.PARSED)
+    nonblank = lines.filter(F.trim(F.regexp_replace("line", r"\s", " ")) != "")
+    rows = J.with_parsed(nonblank, doc="line").select(
         "line_no", "line",
         J.is_object("line", parsed).alias("_obj"),
         J.object_id(parsed).alias("_oid"),

@@ -42,7 +42,7 @@ def count_minutes(spark: SparkSession, stream: DataFrame, state: str, checkpoint
         if seen is not None:
             watermark = F.timestamp_micros(F.unix_micros(F.lit(seen)) - F.lit(late_us))
             rows = rows.filter(F.col("created_on") >= watermark)
-        rows = rows.withColumn("id_machine", machine_id(J.parse("json_document"))).persist()
+        rows = J.with_parsed(rows).withColumn("id_machine", machine_id(F.col(J.PARSED))).drop(J.PARSED).persist()
         try:
             counts = rows.groupBy("window_start").agg(
                 F.count(F.lit(1)).alias("rows"), F.max("created_on").alias("max_created_on")
