@@ -25,9 +25,13 @@ def read_collection(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COLLECTION).parquet(path).select(*STORED)
 
 
-def _write(df: DataFrame, path: str, mode: str, clustered: bool = True) -> None:
+def _write(df: DataFrame, path: str, mode: str, clustered: bool = True, ranged: bool = True) -> None:
     # Parquet INT96 timestamps carry no min/max statistics; write microseconds.
     df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    if ranged:
+        # Contiguous time per task: each range folder gets few files, and one
+        # busy minute is still split across tasks by arrival time and id.
+        df = df.repartitionByRange("time_bucket", F.desc("created_on"), "id")
     if clustered:
         df = df.sortWithinPartitions("time_bucket", F.desc("created_on"), F.asc_nulls_last("id_machine"))
     (
@@ -127,9 +131,8 @@ def partition_by_time(spark: SparkSession, collection: DataFrame, path: str,
     from castwatch.sources.collection import time_bucket
 
     rows = collection.withColumn("time_bucket", time_bucket("created_on", interval_seconds, floor))
-    n = tasks or spark.sparkContext.defaultParallelism
-    ranged = rows.repartitionByRange(n, "time_bucket", "created_on", "id")
-    _write(ranged.select(*STORED), path, "error", clustered=False)
+    ranged = rows.repartitionByRange(tasks, "time_bucket", "created_on", "id") if tasks else rows
+    _write(ranged.select(*STORED), path, "error", clustered=False, ranged=not tasks)
     return read_collection(spark, path)
 
 
@@ -141,7 +144,7 @@ def cluster_by_time_device(spark: SparkSession, collection: DataFrame, path: str
     contiguous time; the sort inside each task makes Parquet row groups narrow
     in ``created_on`` and ``id_machine`` so readers skip by statistics.
     """
-    n = tasks or spark.sparkContext.defaultParallelism
-    ranged = collection.select(*STORED).repartitionByRange(n, F.col("time_bucket"), F.desc("created_on"), "id")
-    _write(ranged, path, "error", clustered=True)
+    rows = collection.select(*STORED)
+    ranged = rows.repartitionByRange(tasks, F.col("time_bucket"), F.desc("created_on"), "id") if tasks else rows
+    _write(ranged, path, "error", clustered=True, ranged=not tasks)
     return read_collection(spark, path)
