@@ -259,3 +259,45 @@ def lookup_on_write(left: DataFrame, table: DataFrame, key: str = "id_machine")
     """Attach ``lon``, ``lat`` from the typed device table (unique ``key``)."""
     cols = [c for c in left.columns if c != key]
     return left.join(table.select(key, "lon", "lat"), key, "left").select(key, "lon", "lat", *cols)
+
+
+def relocations(devices: DataFrame) -> DataFrame:
+    """Machines registered more than once: first and newest registration, and whether it moved.
+
+    ``moved`` is true when the newest registration's point or city differs
+    from the first one's (NULL-safe). Registrations are ordered by
+    ``created_on``, then document id.
+    """
+    parsed = F.col(J.PARSED)
+    point = J.point_at(parsed, "$.geometry")
+    regs = J.with_parsed(devices).select(
+        "id", "created_on",
+        J.text_at(parsed, "$.id_machine").alias("id_machine"),
+        J.text_at(parsed, "$.city").alias("city"),
+        point["lon"].alias("lon"), point["lat"].alias("lat"),
+    )
+    reg = F.struct("created_on", "lon", "lat", "city")
+    order = F.struct("created_on", "id")
+    grouped = (
+        regs.filter(F.col("id_machine").isNotNull())
+        .groupBy("id_machine")
+        .agg(
+            F.count(F.lit(1)).alias("registrations"),
+            F.min_by(reg, order).alias("f"),
+            F.max_by(reg, order).alias("l"),
+        )
+        .filter(F.col("registrations") > 1)
+    )
+    moved = ~(
+        F.col("f.lon").eqNullSafe(F.col("l.lon"))
+        & F.col("f.lat").eqNullSafe(F.col("l.lat"))
+        & F.col("f.city").eqNullSafe(F.col("l.city"))
+    )
+    return grouped.select(
+        "id_machine", "registrations",
+        F.col("f.created_on").alias("first_registered"), F.col("l.created_on").alias("last_registered"),
+        F.col("f.lon").alias("first_lon"), F.col("f.lat").alias("first_lat"),
+        F.col("l.lon").alias("last_lon"), F.col("l.lat").alias("last_lat"),
+        F.col("f.city").alias("first_city"), F.col("l.city").alias("last_city"),
+        moved.alias("moved"),
+    )

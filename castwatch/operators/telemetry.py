@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from castwatch.functions import json as J
 from castwatch.functions.time import as_of_bound, ceil_to, interval_micros, seconds_between
-from castwatch.schemas import DEFAULT_HORIZON, SENSORS, VIEW_RENAMES
+from castwatch.schemas import DEFAULT_BUCKET_SECONDS, DEFAULT_HORIZON, SENSORS, VIEW_RENAMES
 from castwatch.sources.collection import machine_id
 
 
@@ -56,19 +56,22 @@ def flatten(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return J.with_parsed(df).select(*(keep or []), machine_id(parsed).alias("id_machine"), *sensor_columns(parsed))
 
 
-def recent(df: DataFrame, as_of=None, horizon: str = DEFAULT_HORIZON, time_col: str = "created_on") -> DataFrame:
+def recent(df: DataFrame, as_of=None, horizon: str = DEFAULT_HORIZON, time_col: str = "created_on",
+           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Rows with ``time_col >= as_of - horizon``; no upper bound.
 
     ``as_of=None`` means the current time. When the frame carries a
-    ``time_bucket`` column (the stored layout), the same bound is added on it so
-    that partition folders outside the window are never listed or read.
+    ``time_bucket`` column (the stored layout, written with ranges of
+    ``bucket_seconds``), the same bound is stated on it so that partition
+    folders outside the window are never listed or read. Rows stored before
+    the layout's floor share the range just below it, which this bound keeps
+    whenever it could hold a matching row.
     """
     lower = as_of_bound(as_of, horizon)
     out = df.filter(F.col(time_col) >= lower)
     if "time_bucket" in df.columns:
-        # Buckets start at or before their rows, so a bucket may only be skipped
-        # if it ends before the bound. Bucket width is at most a day here.
-        out = out.filter(F.col("time_bucket") >= F.unix_seconds(lower) - F.lit(86_400))
+        first = F.floor(F.unix_seconds(lower) / bucket_seconds) * bucket_seconds
+        out = out.filter(F.col("time_bucket") >= first)
     return out
 
 

@@ -98,3 +98,8 @@ def export_device_collection(spark: SparkSession, folder: str, path: str | None
     """Dump the device collection as JSON-lines text files; return the written lines."""
     target = path or fresh_path(spark, "device_export")
     return docs.export_documents(spark, tables.device_docs(spark, folder), target)
+
+
+def machine_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines registered more than once, with their first and newest place and whether they moved."""
+    return D.relocations(tables.device_docs(spark, folder))

@@ -64,3 +64,20 @@ def test_upsert_load_by_load_equals_one_merge(spark, scratch_dir):
     again = upsert_loads(spark, table, rows.filter(F.col("load_id").isin(groups[0])).drop("load_id"))
     once = merge_latest(None, rows.drop("load_id"))
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
+
+
+def test_bucket_bound_keeps_every_row_near_the_floor(spark, scratch_dir):
+    import datetime as dt
+
+    from .fixtures import metric_docs, reading
+
+    # Made-up readings on both sides of the layout floor and of a minute boundary.
+    times = [dt.datetime(2021, 8, 31, 23, 59, 58), dt.datetime(2021, 9, 1, 0, 0, 0),
+             dt.datetime(2021, 9, 1, 0, 0, 59), dt.datetime(2021, 9, 1, 0, 1, 0), dt.datetime(2020, 1, 1)]
+    raw = metric_docs(spark, [(f"r{i}", t, 1, reading(f"r{i}", "M")) for i, t in enumerate(times)])
+    stored = layout.partition_by_time(spark, collection(raw), f"{scratch_dir}/p")
+    for as_of, horizon in [("2021-09-01 00:00:05", "10 seconds"), ("2021-09-01 00:01:00", "1 second"),
+                           ("2021-09-01 00:00:00", "1 day")]:
+        got = sorted(r["id"] for r in T.recent(stored, as_of, horizon).collect())
+        want = sorted(r["id"] for r in T.recent(collection(raw), as_of, horizon).collect())
+        assert got == want

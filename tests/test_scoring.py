@@ -59,3 +59,22 @@ def test_model_search_marks_one_best(spark):
     assert {r["family"] for r in table} == {"logistic_regression", "random_forest", "gradient_boosted_trees"}
     best = [r for r in table if r["chosen"]][0]
     assert best["validation_auc"] == max(r["validation_auc"] for r in table)
+
+
+def test_map_at_last_arrival(spark):
+    from castwatch.plans import maps, telemetry
+    from castwatch.sources import tables
+
+    folder = data_dir("sf0.01")
+    rows = maps.map_layers_at_last_arrival(spark, folder).collect()
+    markers = [r for r in rows if r["layer"] == "1"]
+    heat = sorted(r["id"] for r in rows if r["layer"] == "heat")
+    assert heat == sorted(r["id"] for r in markers if r["style"] == "red")
+    newest = tables.metric_docs(spark, folder).agg(F.max("created_on")).first()[0]
+    current = telemetry.latest_per_device(spark, folder, as_of=newest).collect()
+    assert sorted(r["id"] for r in markers) == sorted(r["id_machine"] for r in current)
+    from castwatch.operators import devices as D
+
+    points = {r["id_machine"]: (r["lon"], r["lat"])
+              for r in D.latest_registration_points(tables.device_docs(spark, folder)).collect()}
+    assert all((r["lon"], r["lat"]) == points.get(r["id"], (None, None)) for r in rows)
