@@ -63,12 +63,14 @@ def bad_sensor(parsed) -> "F.Column":
     return out
 
 
-def quarantine(metric_docs: DataFrame, registered: DataFrame) -> DataFrame:
+def quarantine(metric_docs: DataFrame, registered: DataFrame, checked: bool = False) -> DataFrame:
     """Reading rows that cannot be scored or located, with the first reason that applies.
 
     ``registered`` holds distinct machine ids (``id_machine``) of device
     documents. Reasons in order: malformed, no_machine, unknown_machine,
     bad_sensor. Keeps ``json_document`` so the raw row can be stored.
+    ``checked`` says ``registered`` was already size-checked (and marked for
+    broadcast when small), as a long-running stream does once.
     """
     parsed = F.col(J.PARSED)
     rows = J.with_parsed(metric_docs).select(
@@ -80,7 +82,7 @@ def quarantine(metric_docs: DataFrame, registered: DataFrame) -> DataFrame:
     known = registered.select("id_machine", F.lit(True).alias("_known"))
     from castwatch.plans.storage import bounded_broadcast
 
-    joined = rows.join(bounded_broadcast(known), "id_machine", "left")
+    joined = rows.join(known if checked else bounded_broadcast(known), "id_machine", "left")
     reason = (
         F.when(~F.col("_obj"), F.lit("malformed"))
         .when(F.col("id_machine").isNull(), F.lit("no_machine"))

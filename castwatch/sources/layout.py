@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castwatch.plans.storage import fresh_path
+from castwatch.plans.storage import bounded_broadcast, fresh_path
 from castwatch.schemas import COLLECTION, DEFAULT_BUCKET_SECONDS, PARTITION_FLOOR
 from castwatch.sources.collection import first_arrivals, to_collection_rows
 from castwatch.sources.storage import path_exists
@@ -72,8 +72,10 @@ def append_new_metrics(spark: SparkSession, batch: DataFrame, path: str,
     if not path_exists(spark, f"{staging}/append/_SUCCESS"):
         incoming = to_collection_rows(first_arrivals(batch), bucket_seconds)
         if exists:
+            # Only the id, time and range columns of the stored rows are read; the
+            # batch's ids are broadcast when within bounds, so stored rows never shuffle.
             stored_keys = read_collection(spark, path).select("id", "created_on", "time_bucket").join(
-                incoming.select("id"), "id", "left_semi"
+                bounded_broadcast(incoming.select("id").distinct()), "id", "left_semi"
             )
         else:
             stored_keys = spark.createDataFrame([], "id string, created_on timestamp, time_bucket bigint")

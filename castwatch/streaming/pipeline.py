@@ -34,6 +34,7 @@ from castwatch.operators import quality as Q
 from castwatch.operators import scoring as S
 from castwatch.operators import telemetry as TM
 from castwatch.schemas import VIEW_SENSORS
+from castwatch.plans.storage import bounded_broadcast
 from castwatch.sources.layout import append_new_metrics
 from castwatch.streaming.sources import run
 from castwatch.streaming.state import latest_batch, read_batches, write_batch
@@ -74,6 +75,12 @@ class FleetStream:
     initial_total: int = 0
     stages: set = field(default_factory=lambda: {"ingest"})
 
+    def _known(self) -> DataFrame:
+        """The registered machine ids, size-checked for broadcast once for the whole stream."""
+        if not hasattr(self, "_known_ids"):
+            self._known_ids = bounded_broadcast(self.registered.select("id_machine").distinct().cache())
+        return self._known_ids
+
     @property
     def collection(self) -> str:
         return f"{self.root}/collection"
@@ -88,7 +95,7 @@ class FleetStream:
             staging = f"{self.table('appended')}/batch={batch_id:020d}"
             new_rows = append_new_metrics(spark, batch, self.collection, staging=staging)
             if "ingest" in self.stages and self.registered is not None:
-                write_batch(Q.quarantine(batch, self.registered), self.table("rejects"), batch_id)
+                write_batch(Q.quarantine(batch, self._known(), checked=True), self.table("rejects"), batch_id)
             if self.stages & {"latest", "layers"}:
                 self._latest(spark, new_rows, batch_id)
             if "statistics" in self.stages:
@@ -103,10 +110,10 @@ class FleetStream:
         union = fresh if previous is None else previous.unionByName(fresh)
         merged = TM.latest_per_key(union.dropDuplicates(["id"]))
 
-        clock = read_batches(spark, self.table("clock"), CLOCK, before=batch_id)
-        seen = clock.unionByName(
-            new_rows.agg(F.max("created_on").alias("max_created_on")).withColumn("batch", F.lit(batch_id).cast("long"))
-        ).agg(F.max("max_created_on")).first()[0]
+        # The clock holds the greatest arrival seen so far; each batch stores the running value.
+        clock = latest_batch(spark, self.table("clock"), CLOCK, before=batch_id)
+        now = new_rows.agg(F.max("created_on").alias("max_created_on"))
+        seen = (now if clock is None else clock.unionByName(now)).agg(F.max("max_created_on")).first()[0]
         write_batch(spark.createDataFrame([(seen,)], CLOCK), self.table("clock"), batch_id)
 
         expired = spark.createDataFrame([], EXPIRED)
@@ -144,8 +151,8 @@ class FleetStream:
         write_batch(out, self.table("layers"), batch_id)
 
     def _statistics(self, spark: SparkSession, batch: DataFrame, batch_id: int, started: float) -> None:
-        before = read_batches(spark, self.table("statistics"), STATS, before=batch_id)
-        prior = before.agg(F.max("total")).first()[0]
+        before = latest_batch(spark, self.table("statistics"), STATS, before=batch_id)
+        prior = None if before is None else before.agg(F.max("total")).first()[0]
         base = self.initial_total if prior is None else prior
         size = batch.agg(
             F.count(F.lit(1)).alias("docs"), F.sum(F.octet_length("json_document")).cast("long").alias("bytes")

@@ -45,9 +45,21 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType, before:
     )
 
 
+def newest_committed(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    """Id of the newest committed batch below ``before``: one listing, then newest-first checks."""
+    ids = sorted(
+        (int(n.split("=", 1)[1]) for n in list_dirs(spark, table) if n.startswith("batch=")),
+        reverse=True,
+    )
+    for b in ids:
+        if (before is None or b < before) and path_exists(spark, f"{batch_folder(table, b)}/_SUCCESS"):
+            return b
+    return None
+
+
 def latest_batch(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
     """The output of the newest committed batch (below ``before``), or None."""
-    ids = [b for b in committed_batches(spark, table) if before is None or b < before]
-    if not ids:
+    b = newest_committed(spark, table, before)
+    if b is None:
         return None
-    return spark.read.schema(schema).parquet(batch_folder(table, ids[-1]))
+    return spark.read.schema(schema).parquet(batch_folder(table, b))
