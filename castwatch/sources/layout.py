@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from castwatch.plans.storage import bounded_broadcast, fresh_path
 from castwatch.schemas import COLLECTION, DEFAULT_BUCKET_SECONDS, PARTITION_FLOOR
@@ -18,6 +19,7 @@ from castwatch.sources.collection import first_arrivals, to_collection_rows
 from castwatch.sources.storage import path_exists
 
 STORED = [f.name for f in COLLECTION.fields]
+DECISION = T.StructType(COLLECTION.fields + [T.StructField("_superseded", T.BooleanType())])
 
 
 def read_collection(spark: SparkSession, path: str) -> DataFrame:
@@ -92,11 +94,18 @@ def append_new_metrics(spark: SparkSession, batch: DataFrame, path: str,
             .join(stored_keys.select("id", "created_on"), ["id", "created_on"], "left_anti")
         )
         superseded = stored_keys.join(first, "id").filter(F.col("created_on") > F.col("_first")).drop("_first")
-        superseded.write.mode("overwrite").parquet(f"{staging}/superseded")
-        # Written last: its commit marks the decision as complete.
-        to_append.write.mode("overwrite").parquet(f"{staging}/append")
-    staged_append = spark.read.schema(COLLECTION).parquet(f"{staging}/append").select(*STORED)
-    staged_superseded = spark.read.parquet(f"{staging}/superseded")
+        # One write holds both halves of the decision; its commit marks it complete.
+        decision = to_append.select(*STORED, F.lit(False).alias("_superseded")).unionByName(
+            superseded.select(
+                "id", "created_on", F.lit(None).cast("long").alias("load_id"),
+                F.lit(None).cast("string").alias("id_machine"), "time_bucket",
+                F.lit(None).cast("string").alias("json_document"), F.lit(True).alias("_superseded"),
+            )
+        )
+        decision.write.mode("overwrite").parquet(f"{staging}/append")
+    staged = spark.read.schema(DECISION).parquet(f"{staging}/append")
+    staged_append = staged.filter(~F.col("_superseded")).select(*STORED)
+    staged_superseded = staged.filter("_superseded").select("id", "created_on", "time_bucket")
 
     pending = staged_append
     if exists:

@@ -53,6 +53,26 @@ LAYERS = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())]
     + [T.StructField(c, T.StringType()) for c in ["infotip", "style", "layer", "markersize"]]
 )
+STATE = T.StructType(
+    LATEST.fields
+    + [T.StructField("last_seen", T.TimestampType()), T.StructField("expired_at", T.TimestampType()),
+       T.StructField("max_created_on", T.TimestampType()), T.StructField("part", T.StringType())]
+)
+
+
+def _as_state(df: DataFrame, part: str) -> DataFrame:
+    """Shape ``df`` as rows of the per-batch state table (missing columns NULL)."""
+    cols = []
+    for f in STATE.fields:
+        if f.name == "part":
+            cols.append(F.lit(part).alias("part"))
+        elif f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 STATS = T.StructType(
     [T.StructField("time", T.TimestampType()), T.StructField("origin", T.StringType()),
      T.StructField("docs", T.LongType()), T.StructField("bytes", T.LongType()),
@@ -103,18 +123,24 @@ class FleetStream:
         finally:
             batch.unpersist()
 
+    def _state(self, spark: SparkSession, before: int, part: str) -> DataFrame | None:
+        state = latest_batch(spark, self.table("state"), STATE, before=before)
+        return None if state is None else state.filter(F.col("part") == part)
+
     def _latest(self, spark: SparkSession, new_rows: DataFrame, batch_id: int) -> None:
         fresh = TM.flatten(new_rows.filter(F.col("id_machine").isNotNull()), keep=["id", "created_on"])
         fresh = fresh.select(*[f.name for f in LATEST.fields])
-        previous = latest_batch(spark, self.table("latest"), LATEST, before=batch_id)
+        previous = self._state(spark, batch_id, "latest")
+        previous = None if previous is None else previous.select(*[f.name for f in LATEST.fields])
         union = fresh if previous is None else previous.unionByName(fresh)
         merged = TM.latest_per_key(union.dropDuplicates(["id"]))
 
-        # The clock holds the greatest arrival seen so far; each batch stores the running value.
-        clock = latest_batch(spark, self.table("clock"), CLOCK, before=batch_id)
+        # The clock is the greatest arrival seen so far; each batch stores the running value.
+        clock = self._state(spark, batch_id, "clock")
         now = new_rows.agg(F.max("created_on").alias("max_created_on"))
-        seen = (now if clock is None else clock.unionByName(now)).agg(F.max("max_created_on")).first()[0]
-        write_batch(spark.createDataFrame([(seen,)], CLOCK), self.table("clock"), batch_id)
+        if clock is not None:
+            now = clock.select("max_created_on").unionByName(now)
+        seen = now.agg(F.max("max_created_on")).first()[0]
 
         expired = spark.createDataFrame([], EXPIRED)
         current = merged
@@ -127,16 +153,22 @@ class FleetStream:
             )
             expired = silent.select("id_machine", "last_seen", watermark.alias("expired_at"))
             current = merged.join(silent.select("id_machine"), "id_machine", "left_anti")
-        current = current.select(*[f.name for f in LATEST.fields])
-        write_batch(current, self.table("latest"), batch_id)
-        write_batch(expired, self.table("expired"), batch_id)
+        # Current rows, this batch's expiries and the clock, written as one table in one job.
+        state = (
+            _as_state(current.select(*[f.name for f in LATEST.fields]), "latest")
+            .unionByName(_as_state(expired, "expired"))
+            .unionByName(_as_state(spark.createDataFrame([(seen,)], CLOCK), "clock"))
+        )
+        write_batch(state, self.table("state"), batch_id)
         if "layers" in self.stages:
-            self._layers(spark, fresh, expired, batch_id)
+            self._layers(spark, fresh, batch_id)
 
-    def _layers(self, spark: SparkSession, fresh: DataFrame, expired: DataFrame, batch_id: int) -> None:
-        current = spark.read.schema(LATEST).parquet(f"{self.table('latest')}/batch={batch_id:020d}")
+    def _layers(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
+        state = spark.read.schema(STATE).parquet(f"{self.table('state')}/batch={batch_id:020d}")
+        current = state.filter(F.col("part") == "latest").select(*[f.name for f in LATEST.fields])
+        expired = state.filter(F.col("part") == "expired").select("id_machine")
         changed = fresh.select("id_machine").distinct()
-        touched = changed.unionByName(expired.select("id_machine")).distinct()
+        touched = changed.unionByName(expired).distinct()
         rows = current.join(changed, "id_machine", "left_semi").drop("id", "created_on")
         located = D.lookup_on_write(rows, self.points)
         scored = S.score(located, self.model).select(
@@ -186,10 +218,12 @@ class FleetStream:
         return read_batches(spark, self.table("rejects"), schema).drop("batch")
 
     def latest(self, spark: SparkSession) -> DataFrame | None:
-        return latest_batch(spark, self.table("latest"), LATEST)
+        state = self._state(spark, None, "latest")
+        return None if state is None else state.select(*[f.name for f in LATEST.fields])
 
     def expirations(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.table("expired"), EXPIRED)
+        state = read_batches(spark, self.table("state"), STATE)
+        return state.filter(F.col("part") == "expired").select(*[f.name for f in EXPIRED.fields], "batch")
 
     def layers(self, spark: SparkSession) -> DataFrame | None:
         return latest_batch(spark, self.table("layers"), LAYERS)
