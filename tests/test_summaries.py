@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from castwatch.operators import load_stats as LS
 from castwatch.operators import telemetry as T
