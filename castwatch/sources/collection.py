@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from castwatch.functions import json as J
 from castwatch.functions.time import epoch_bucket
 from castwatch.plans.storage import bounded_broadcast
-from castwatch.schemas import DEFAULT_BUCKET_SECONDS, PARTITION_FLOOR
+from castwatch.schemas import DEFAULT_BUCKET_SECONDS
 
 RAW_COLUMNS = ["id", "created_on", "load_id", "json_document"]
 
@@ -53,14 +53,20 @@ def machine_id(parsed: Column) -> Column:
 
 
 def time_bucket(created_on: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS, floor: str | None = None) -> Column:
-    """Epoch seconds of the arrival range; rows before ``floor`` share the range below it."""
+    """Epoch seconds of the arrival range; rows before ``floor`` (UTC) share the range below it."""
     bucket = epoch_bucket(created_on, seconds)
     if floor is None:
         return bucket
-    floor_ts = F.lit(floor).cast("timestamp")
-    below = (F.unix_seconds(floor_ts) - F.lit(seconds)).cast("long")
+    floor_s = utc_epoch_seconds(floor)
     ts = F.col(created_on) if isinstance(created_on, str) else created_on
-    return F.when(ts < floor_ts, below).otherwise(bucket)
+    return F.when(F.unix_seconds(ts) < F.lit(floor_s), F.lit(floor_s - seconds)).otherwise(bucket)
+
+
+def utc_epoch_seconds(text: str) -> int:
+    """Epoch seconds of ``'YYYY-MM-DD HH:MM:SS'`` read as UTC, whatever the session time zone."""
+    import datetime as dt
+
+    return int(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc).timestamp())
 
 
 def to_collection_rows(first: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS, floor: str | None = None) -> DataFrame:
@@ -80,6 +86,3 @@ def collection(metric_docs: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS) ->
     """The stored collection of all of ``metric_docs``, computed (not written)."""
     return to_collection_rows(first_arrivals(metric_docs), seconds)
 
-
-def layout_floor() -> str:
-    return PARTITION_FLOOR
