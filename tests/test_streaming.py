@@ -99,3 +99,30 @@ def test_minute_counts_equal_batch(spark, scratch_dir):
            count(DISTINCT CASE WHEN json_type(j, '$.id_machine') = 'VARCHAR' THEN json_extract_string(j, '$.id_machine') END) AS machines
     FROM docs GROUP BY 1"""
     assert_same_bag(minute_counts(spark, state), duckdb_rows(folder, sql))
+
+
+def test_map_layers_stream_equals_batch_layers(spark, scratch_dir):
+    from castwatch.operators import devices as D
+    from castwatch.operators import layers as L
+    from castwatch.operators import scoring as S
+    from castwatch.plans.scoring import failure_model
+
+    folder = data_dir("sf0.001")
+    landing = f"{scratch_dir}/landing"
+    _land_in_parts(spark, folder, landing, 4)
+    _flatten_dirs(landing)
+    model, _, _ = failure_model(spark, folder)
+    points = D.latest_registration_points(tables.device_docs(spark, folder))
+    fleet = FleetStream(f"{scratch_dir}/fleet", points=points, model=model, horizon="1 hour", lateness="10 seconds",
+                        stages={"latest", "layers"})
+    checkpoint = f"{scratch_dir}/fleet/checkpoint"
+    fleet.start(spark, stream_table(spark, landing, "metric_docs", max_files_per_trigger=1), checkpoint)
+    _undo_last_commit(checkpoint)
+    fleet.start(spark, stream_table(spark, landing, "metric_docs", max_files_per_trigger=1), checkpoint)
+    current = fleet.latest(spark).drop("id", "created_on")
+    scored = S.score(D.lookup_on_write(current, points), model).select(
+        F.col("id_machine").alias("id"), "lon", "lat", "prediction", "prediction_probability"
+    )
+    want = sorted(map(tuple, L.map_layers(scored).collect()), key=str)
+    got = sorted(map(tuple, fleet.layers(spark).collect()), key=str)
+    assert got == want and len(got) > 0
