@@ -6,6 +6,11 @@ recorded by earlier batches. A window's readings and machines are then plain
 counts of recorded pairs, so the totals are exact distinct counts without any
 task holding a whole window. Rows older than the watermark (the greatest
 arrival seen by earlier batches minus ``lateness``) are dropped.
+
+State is stored under ``window=<epoch>/batch=<id>`` folders and written with
+dynamic partition overwrite: a replayed batch rewrites exactly its own
+partitions, and a batch reads only the windows it touches, so its cost does
+not grow with the length of the stream.
 """
 
 from __future__ import annotations
@@ -14,20 +19,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from castwatch.functions import json as J
 from castwatch.functions.time import floor_to, interval_micros
 from castwatch.sources.collection import machine_id
-from castwatch.functions import json as J
+from castwatch.sources.storage import path_exists
 from castwatch.streaming.sources import run
-from castwatch.streaming.state import read_batches, write_batch
+from castwatch.streaming.state import latest_batch, write_batch
 
 COUNTS = T.StructType(
-    [T.StructField("window_start", T.TimestampType()), T.StructField("rows", T.LongType()),
-     T.StructField("max_created_on", T.TimestampType())]
+    [T.StructField("window_start", T.TimestampType()), T.StructField("rows", T.LongType())]
 )
 PAIRS = T.StructType(
     [T.StructField("window_start", T.TimestampType()), T.StructField("kind", T.StringType()),
      T.StructField("key", T.StringType())]
 )
+CLOCK = T.StructType([T.StructField("max_created_on", T.TimestampType())])
+
+
+def _write_partitions(df: DataFrame, table: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("window", "batch")
+        .parquet(table)
+    )
+
+
+def _read_windows(spark: SparkSession, table: str, schema: T.StructType, windows: list[int],
+                  before: int) -> DataFrame:
+    """Rows recorded for ``windows`` by batches below ``before`` (only those folders are listed)."""
+    paths = [f"{table}/window={w}" for w in windows if path_exists(spark, f"{table}/window={w}")]
+    full = T.StructType(schema.fields + [T.StructField("window", T.LongType()), T.StructField("batch", T.LongType())])
+    if not paths:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", table).parquet(*paths).filter(F.col("batch") < before)
 
 
 def count_minutes(spark: SparkSession, stream: DataFrame, state: str, checkpoint: str, lateness: str = "10 minutes",
@@ -36,33 +61,37 @@ def count_minutes(spark: SparkSession, stream: DataFrame, state: str, checkpoint
     late_us = interval_micros(lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, f"{state}/counts", COUNTS, before=batch_id)
-        seen = earlier.agg(F.max("max_created_on")).first()[0]
+        clock = latest_batch(spark, f"{state}/clock", CLOCK, before=batch_id)
+        seen = None if clock is None else clock.first()["max_created_on"]
         rows = batch.withColumn("window_start", floor_to("created_on", 60))
         if seen is not None:
             watermark = F.timestamp_micros(F.unix_micros(F.lit(seen)) - F.lit(late_us))
             rows = rows.filter(F.col("created_on") >= watermark)
-        rows = J.with_parsed(rows).withColumn("id_machine", machine_id(F.col(J.PARSED))).drop(J.PARSED).persist()
+        rows = J.with_parsed(rows).withColumn("id_machine", machine_id(F.col(J.PARSED))).drop(J.PARSED)
+        rows = rows.withColumn("window", F.unix_seconds("window_start")).persist()
         try:
-            counts = rows.groupBy("window_start").agg(
-                F.count(F.lit(1)).alias("rows"), F.max("created_on").alias("max_created_on")
+            now = rows.agg(F.max("created_on")).first()[0]
+            newest = max([t for t in (seen, now) if t is not None], default=None)
+            windows = [r["window"] for r in rows.select("window").distinct().collect()]
+            tag = F.lit(batch_id).cast("long").alias("batch")
+            counts = rows.groupBy("window_start", "window").agg(F.count(F.lit(1)).alias("rows")).select(
+                "window_start", "rows", "window", tag
             )
             pairs = (
-                rows.select("window_start", F.lit("id").alias("kind"), F.col("id").alias("key"))
+                rows.select("window_start", "window", F.lit("id").alias("kind"), F.col("id").alias("key"))
                 .unionByName(
                     rows.filter(F.col("id_machine").isNotNull()).select(
-                        "window_start", F.lit("machine").alias("kind"), F.col("id_machine").alias("key")
+                        "window_start", "window", F.lit("machine").alias("kind"), F.col("id_machine").alias("key")
                     )
                 )
                 .distinct()
             )
-            windows = pairs.select("window_start").distinct()
-            known = read_batches(spark, f"{state}/pairs", PAIRS, before=batch_id).drop("batch").join(
-                windows, "window_start", "left_semi"
-            )
-            new_pairs = pairs.join(known, ["window_start", "kind", "key"], "left_anti")
-            write_batch(counts, f"{state}/counts", batch_id)
-            write_batch(new_pairs, f"{state}/pairs", batch_id)
+            known = _read_windows(spark, f"{state}/pairs", PAIRS, windows, batch_id)
+            new_pairs = pairs.join(known.select("window", "kind", "key"), ["window", "kind", "key"], "left_anti")
+            if windows:
+                _write_partitions(counts, f"{state}/counts")
+                _write_partitions(new_pairs.select("window_start", "kind", "key", "window", tag), f"{state}/pairs")
+            write_batch(spark.createDataFrame([(newest,)], CLOCK), f"{state}/clock", batch_id)
         finally:
             rows.unpersist()
 
@@ -72,8 +101,14 @@ def count_minutes(spark: SparkSession, stream: DataFrame, state: str, checkpoint
 
 def minute_counts(spark: SparkSession, state: str) -> DataFrame:
     """The current per-minute table: window_start, rows, readings, machines."""
-    counts = read_batches(spark, f"{state}/counts", COUNTS).groupBy("window_start").agg(F.sum("rows").alias("rows"))
-    pairs = read_batches(spark, f"{state}/pairs", PAIRS).groupBy("window_start").agg(
+    def read(table, schema):
+        full = T.StructType(schema.fields + [T.StructField("window", T.LongType()), T.StructField("batch", T.LongType())])
+        if not path_exists(spark, table):
+            return spark.createDataFrame([], full)
+        return spark.read.schema(full).parquet(table)
+
+    counts = read(f"{state}/counts", COUNTS).groupBy("window_start").agg(F.sum("rows").alias("rows"))
+    pairs = read(f"{state}/pairs", PAIRS).groupBy("window_start").agg(
         F.count_if(F.col("kind") == "id").alias("readings"),
         F.count_if(F.col("kind") == "machine").alias("machines"),
     )
