@@ -43,8 +43,11 @@ def with_parsed(df, doc: str = "json_document", name: str = PARSED):
     The column is produced by a one-row-in, one-row-out generator. The
     optimizer cannot push a filter on a field of the document beneath a
     generator, so it never inlines the parse into that filter; every field is
-    then read from the one parsed value.
+    then read from the one parsed value. A frame that already carries the
+    column is returned as it is.
     """
+    if name in df.columns:
+        return df
     row = F.struct(*[F.col(c) for c in df.columns], parse(doc).alias(name))
     return df.select(F.inline(F.array(row)))
 

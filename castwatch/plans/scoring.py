@@ -112,7 +112,7 @@ def prediction_probability(spark: SparkSession, folder: str, as_of=None, horizon
 def score_all_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored reading with a machine id, scored, for trends and back-testing."""
     model, _, _ = failure_model(spark, folder)
-    stored = collection(tables.metric_docs(spark, folder)).filter(F.col("id_machine").isNotNull())
+    stored = collection(tables.metric_docs(spark, folder), keep_parsed=True).filter(F.col("id_machine").isNotNull())
     readings = T.flatten(stored, keep=["id", "created_on"])
     return S.score(readings, model).select("id", "id_machine", "created_on", "prediction", "prediction_probability")
 

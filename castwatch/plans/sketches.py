@@ -14,7 +14,7 @@ from castwatch.sources.collection import collection, machine_id
 
 def sensor_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50 and p95 of each sensor per machine over stored readings."""
-    stored = collection(tables.metric_docs(spark, folder))
+    stored = collection(tables.metric_docs(spark, folder), keep_parsed=True)
     readings = T.flatten(stored).withColumnRenamed("flue_gas_temperature", "flue_gaz_temperature")
     return K.sensor_quantiles(readings)
 

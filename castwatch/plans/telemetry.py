@@ -112,7 +112,7 @@ def upsert_current_readings(spark: SparkSession, folder: str, table: str | None
     gives, and a rerun leaves it unchanged.
     """
     target = table or fresh_path(spark, "current_readings")
-    stored = collection(tables.metric_docs(spark, folder))
+    stored = collection(tables.metric_docs(spark, folder), keep_parsed=True)
     rows = T.flatten(stored.filter(F.col("id_machine").isNotNull()), keep=["id", "created_on"])
     rows = rows.select("id_machine", "id", "created_on", *[c for c in rows.columns if c not in UPSERT_COLUMNS])
     upsert_loads(spark, target, rows)

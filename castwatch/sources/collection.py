@@ -69,8 +69,13 @@ def utc_epoch_seconds(text: str) -> int:
     return int(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc).timestamp())
 
 
-def to_collection_rows(first: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS, floor: str | None = None) -> DataFrame:
-    """Shape first arrivals as stored rows: add ``id_machine`` and ``time_bucket``."""
+def to_collection_rows(first: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS, floor: str | None = None,
+                       keep_parsed: bool = False) -> DataFrame:
+    """Shape first arrivals as stored rows: add ``id_machine`` and ``time_bucket``.
+
+    ``keep_parsed`` also keeps the parsed document, so later field reads in the
+    same job (sensors) do not parse it again.
+    """
     parsed = F.col(J.PARSED)
     return J.with_parsed(first).select(
         "id",
@@ -79,10 +84,11 @@ def to_collection_rows(first: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS,
         machine_id(parsed).alias("id_machine"),
         time_bucket("created_on", seconds, floor).alias("time_bucket"),
         "json_document",
+        *([parsed] if keep_parsed else []),
     )
 
 
-def collection(metric_docs: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def collection(metric_docs: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS, keep_parsed: bool = False) -> DataFrame:
     """The stored collection of all of ``metric_docs``, computed (not written)."""
-    return to_collection_rows(first_arrivals(metric_docs), seconds)
+    return to_collection_rows(first_arrivals(metric_docs), seconds, keep_parsed=keep_parsed)
 
