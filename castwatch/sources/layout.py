@@ -69,8 +69,13 @@ def append_new_metrics(spark: SparkSession, batch: DataFrame, path: str,
     retried batch reuses that decision, so a retry after a failure at any
     point returns the same rows and leaves the collection as one run would.
     """
-    staging = staging or fresh_path(spark, "append-staging")
     exists = path_exists(spark, path)
+    if not exists and staging is None:
+        # A first load: nothing stored can be superseded and the write commits
+        # atomically, so no decision needs recording before it.
+        _write(to_collection_rows(first_arrivals(batch), bucket_seconds), path, "error")
+        return read_collection(spark, path)
+    staging = staging or fresh_path(spark, "append-staging")
     if not path_exists(spark, f"{staging}/append/_SUCCESS"):
         incoming = to_collection_rows(first_arrivals(batch), bucket_seconds)
         if exists:
