@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 # The 12 sensor fields of a reading document, in source order. The spellings
-# (``solube``, ``temprature``, ``gaz``) are the data contract and are kept.
+# (``solube``, ``temprature``, ``gaz``) are how the documents name the fields and are kept.
 SENSORS = [
     "cast_bar_temperature",
     "solube_oil_temperature",

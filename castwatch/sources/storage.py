@@ -1,7 +1,7 @@
 """File-system helpers for tables written by jobs (through Hadoop's FileSystem API).
 
 Every path may live on any Hadoop-compatible store (HDFS, object stores, local
-disk); only the driver touches metadata, never data.
+disk); only Spark's driver process touches metadata, never data.
 """
 
 from __future__ import annotations
