@@ -68,18 +68,15 @@ def text_at(v: Column | str, path: str) -> Column:
     return F.when(json_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
 
 
-def number_at(v: Column | str, path: str) -> Column:
-    """A JSON number, decimal text or boolean at ``path`` as DOUBLE, else NULL."""
+def number_at(v: Column | str, path: str, booleans: bool = True) -> Column:
+    """A JSON number, decimal text or (when ``booleans``) a boolean at ``path`` as DOUBLE, else NULL."""
     v = _col(v)
     kind = json_type(v, path)
     text = F.try_variant_get(v, path, "string")
+    kinds = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"] + (["BOOLEAN"] if booleans else [])
     return (
         F.when(kind == "STRING", F.when(text.rlike(DECIMAL_TEXT), text.cast("double")))
-        .when(
-            kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "BOOLEAN")
-            | kind.startswith("DECIMAL"),
-            F.try_variant_get(v, path, "double"),
-        )
+        .when(kind.isin(*kinds) | kind.startswith("DECIMAL"), F.try_variant_get(v, path, "double"))
     )
 
 
@@ -127,7 +124,7 @@ def point_at(v: Column | str, path: str = "$.geometry") -> Column:
     two = json_type(v, f"{path}.coordinates").startswith("ARRAY") & F.variant_get(
         v, f"{path}.coordinates[2]", "variant"
     ).isNull()
-    lon = number_at(v, f"{path}.coordinates[0]")
-    lat = number_at(v, f"{path}.coordinates[1]")
+    lon = number_at(v, f"{path}.coordinates[0]", booleans=False)
+    lat = number_at(v, f"{path}.coordinates[1]", booleans=False)
     ok = is_point & two & lon.isNotNull() & lat.isNotNull()
     return F.when(ok, F.struct(lon.alias("lon"), lat.alias("lat")))

@@ -64,3 +64,47 @@ def test_number_rule_matches_python(spark):
             assert got[i] is None, (v, got[i])
         else:
             assert got[i] is not None and math.isclose(got[i], want, rel_tol=1e-12), (v, got[i])
+
+
+def expected_point(geometry):
+    if not isinstance(geometry, dict) or geometry.get("type") != "Point":
+        return None
+    coords = geometry.get("coordinates")
+    if not isinstance(coords, list) or len(coords) != 2:
+        return None
+    lon, lat = (expected(c) if not isinstance(c, bool) else None for c in coords)
+    if lon is None or lat is None:
+        return None
+    return lon, lat
+
+
+def test_point_rule_matches_python(spark):
+    rng = random.Random(11)
+    shapes = []
+    for _ in range(300):
+        kind = rng.randrange(6)
+        lon, lat = rng.uniform(-180, 180), rng.uniform(-90, 90)
+        if kind == 0:
+            shapes.append({"type": "Point", "coordinates": [lon, lat]})
+        elif kind == 1:
+            shapes.append({"type": "Point", "coordinates": [str(round(lon, 4)), f"{lat:.3f}"]})
+        elif kind == 2:
+            shapes.append({"type": "Point", "coordinates": [lon, lat, rng.uniform(0, 50)]})
+        elif kind == 3:
+            shapes.append({"type": "Polygon", "coordinates": [[[lon, lat], [lon + 1, lat], [lon, lat]]]})
+        elif kind == 4:
+            shapes.append({"type": "Point", "coordinates": [rng.choice(["x", None, "", True]), lat]})
+        else:
+            shapes.append(rng.choice([None, "Point", {"type": "point", "coordinates": [lon, lat]}, {}]))
+    # Made-up device documents with every geometry shape the rule distinguishes.
+    docs = [(i, json.dumps({"geometry": g})) for i, g in enumerate(shapes)]
+    df = spark.createDataFrame(docs, "i int, doc string")
+    point = J.point_at(F.col(J.PARSED))
+    got = {r["i"]: r for r in J.with_parsed(df, doc="doc").select(
+        "i", point["lon"].alias("lon"), point["lat"].alias("lat")).collect()}
+    for i, g in enumerate(shapes):
+        want = expected_point(g)
+        if want is None:
+            assert got[i]["lon"] is None and got[i]["lat"] is None, (g, got[i])
+        else:
+            assert math.isclose(got[i]["lon"], want[0]) and math.isclose(got[i]["lat"], want[1]), (g, got[i])
