@@ -108,3 +108,20 @@ def test_point_rule_matches_python(spark):
             assert got[i]["lon"] is None and got[i]["lat"] is None, (g, got[i])
         else:
             assert math.isclose(got[i]["lon"], want[0]) and math.isclose(got[i]["lat"], want[1]), (g, got[i])
+
+
+def test_text_and_id_rules_match_python(spark):
+    rng = random.Random(5)
+    pool = ["M00000007", " M00000007", "m00000007", "Île-Marant", "", "  ", "null", "5", 5, 5.5, True, None,
+            {"$oid": "abc"}, {"$oid": 7}, ["x"], {}]
+    values = [rng.choice(pool) for _ in range(300)]
+    # Made-up documents whose machine id and _id take every form the rules distinguish.
+    docs = [(i, json.dumps({"id_machine": v, "_id": v})) for i, v in enumerate(values)]
+    df = spark.createDataFrame(docs, "i int, doc string")
+    p = F.col(J.PARSED)
+    got = {r["i"]: r for r in J.with_parsed(df, doc="doc").select(
+        "i", J.text_at(p, "$.id_machine").alias("t"), J.object_id(p).alias("o")).collect()}
+    for i, v in enumerate(values):
+        text = v if isinstance(v, str) else None
+        oid = v["$oid"] if isinstance(v, dict) and isinstance(v.get("$oid"), str) else text
+        assert got[i]["t"] == text and got[i]["o"] == oid, (v, got[i])
