@@ -125,3 +125,38 @@ def test_text_and_id_rules_match_python(spark):
         text = v if isinstance(v, str) else None
         oid = v["$oid"] if isinstance(v, dict) and isinstance(v.get("$oid"), str) else text
         assert got[i]["t"] == text and got[i]["o"] == oid, (v, got[i])
+
+
+def test_instant_rule_matches_python(spark):
+    import datetime as dt
+
+    rng = random.Random(3)
+    values = []
+    for _ in range(200):
+        t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=rng.uniform(0, 86400))
+        kind = rng.randrange(6)
+        if kind == 0:
+            values.append(t.strftime("%Y-%m-%dT%H:%M:%S.") + f"{t.microsecond // 1000:03d}Z")
+        elif kind == 1:
+            off = dt.timezone(dt.timedelta(hours=rng.choice([-5, 1, 2])))
+            values.append(t.astimezone(off).isoformat())
+        elif kind == 2:
+            values.append({"$date": t.strftime("%Y-%m-%dT%H:%M:%SZ")})
+        elif kind == 3:
+            values.append(t.strftime("%Y-%m-%d %H:%M:%S"))  # no 'T' and no zone: not an instant
+        elif kind == 4:
+            values.append(rng.choice([None, "", "yesterday", 1772409599, {"$date": 5}]))
+        else:
+            values.append(t.strftime("%Y-%m-%dT%H:%M:%S"))  # no zone: not an instant
+    # Made-up reading documents with sample times in every form the rule distinguishes.
+    docs = [(i, json.dumps({"sampleperiod": v})) for i, v in enumerate(values)]
+    df = spark.createDataFrame(docs, "i int, doc string")
+    got = {r["i"]: r["t"] for r in J.with_parsed(df, doc="doc").select(
+        "i", F.unix_micros(J.instant_at(F.col(J.PARSED), "$.sampleperiod")).alias("t")).collect()}
+    for i, v in enumerate(values):
+        text = v["$date"] if isinstance(v, dict) else v
+        want = None
+        if isinstance(text, str) and "T" in text and (text.endswith("Z") or text[-6] in "+-"):
+            parsed = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+            want = round(parsed.timestamp() * 1_000_000)
+        assert got[i] == want, (v, got[i])
