@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from functools import lru_cache
 from zlib import crc32
 
@@ -25,8 +26,8 @@ BLOCK_IDS = 1 << 15
 SEGMENT_IDS = 1 << 20
 HEADER = struct.Struct("<4sIIQ")  # mark, bits of an id, ids in a block, ids in all
 MARK = b"IDS1"
-TEXTS_AT_ONCE = 256
-WORDS_KEPT = 500_000
+TEXTS_AT_ONCE = 512
+WORDS_KEPT = 1_000_000
 
 
 def pack(ids: np.ndarray, vocabulary: int, block: int = BLOCK_IDS) -> bytes:
@@ -35,6 +36,9 @@ def pack(ids: np.ndarray, vocabulary: int, block: int = BLOCK_IDS) -> bytes:
     blocks = []
     for at in range(0, len(ids), block):
         part = np.ascontiguousarray(ids[at : at + block], "<u4").view(np.uint8).reshape(-1, 4)
+        if bits % 8 == 0:
+            blocks.append(part[:, : bits // 8].tobytes())
+            continue
         blocks.append(np.packbits(np.unpackbits(part, axis=1, count=bits, bitorder="little"), bitorder="little").tobytes())
     offsets = np.cumsum([0] + [len(b) for b in blocks], dtype="<u8")
     return HEADER.pack(MARK, bits, block, len(ids)) + offsets.tobytes() + b"".join(blocks)
@@ -53,6 +57,11 @@ def unpack(data: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
     first, base, out = start // block, HEADER.size + offsets.nbytes, []
     for i in range(first, -(-stop // block)):
         size, count = int(offsets[i + 1] - offsets[i]), min(block, n - i * block)
+        if bits % 8 == 0:
+            whole = np.zeros((count, 4), np.uint8)
+            whole[:, : bits // 8] = np.frombuffer(data, np.uint8, size, base + int(offsets[i])).reshape(count, -1)
+            out.append(whole.reshape(-1).view("<u4"))
+            continue
         flat = np.unpackbits(np.frombuffer(data, np.uint8, size, base + int(offsets[i])), count=count * bits, bitorder="little")
         wide = np.zeros((count, 32), np.uint8)
         wide[:, :bits] = flat.reshape(count, bits)
@@ -68,7 +77,6 @@ class WordTokenizer:
     """
 
     PART = re.compile(r"(?<=\S)(?= \S)")
-    WIDE = re.compile(r"\s |\s\Z| \s|\A\s")
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -77,22 +85,39 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
+        self.marks = dict(zip(".,", self._encode([".", ","])))
+        # Ids, as bytes, of what stands between two blanks, with the blank before it.
         self.known: dict[str, bytes] = {}
+        # Parts with white space at an end or without any character: blanks beside them don't separate.
+        self.open: set[str] = set()
 
-    def _parts(self, text: str) -> list[str]:
-        if self.WIDE.search(text):
-            return self.PART.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode new parts. A point or comma after a letter is a piece of its own, so a word is encoded once for both."""
+        self.open.update(w for w in new if not w or w[0].isspace() or w[-1].isspace())
+        self.known.update(dict.fromkeys(self.open & new, b""))
+        ended = {w for w in new if len(w) > 1 and w[-1] in self.marks and w[-2].isalpha()}
+        plain = list({w[:-1] for w in ended}.union(new - ended - self.open).difference(self.known))
+        self.known.update(zip(plain, self._encode([" " + w for w in plain])))
+        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in ended)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        parts = [self._parts(t) if t else [] for t in texts]
+        split = [(t or "").split(" ") for t in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        new = list(set().union(*parts).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<u4") for p in parts]
+            self.open.clear()
+        self._learn(set().union(*(p[1:] for p in split)).difference(self.known))
+        first = self._encode([p[0] for p in split])
+        out = []
+        for text, parts, start in zip(texts, split, first):
+            if not parts[0] or parts[0][-1].isspace() or self.open and not self.open.isdisjoint(parts):
+                ids = b"".join(self._encode(self.PART.split(text or "")))
+            else:
+                ids = start + b"".join(map(self.known.__getitem__, parts[1:]))
+            out.append(np.frombuffer(ids, "<u4"))
+        return out
 
 
 @lru_cache(maxsize=4)

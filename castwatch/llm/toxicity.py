@@ -129,7 +129,7 @@ class SpanModel:
         return max(best, float(p.max())), spans
 
 
-def fit(chains: list[tuple[list[str], list[int]]], features: dict[str, float], epochs: int = 60, rate: float = 0.2, decay: float = 1e-4) -> SpanModel:
+def fit(chains: list[tuple[list[str], list[int]]], features: dict[str, float], epochs: int = 40, rate: float = 0.3, decay: float = 1e-4) -> SpanModel:
     """Fit the field to chains of words and their 0/1 labels by maximising the penalised likelihood with Adam.
 
     ``features`` names the features that get a weight. Without toxic words no word is ever tagged.
@@ -161,7 +161,7 @@ def fit(chains: list[tuple[list[str], list[int]]], features: dict[str, float], e
     return SpanModel({f: float(x[i]) for f, i in index.items()}, float(x[-5]), x[-4:].reshape(2, 2))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text", folds: int = 5, size: int = 8000, chains: int = 10_000) -> SpanModel:
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text", folds: int = 5, size: int = 8000, chains: int = 4000) -> SpanModel:
     """Learn from at most ``size`` labelled documents outside fold 0, and from at most ``chains`` stretches of them."""
     sample = training_sample(docs, labels, label, key, text, folds, size)
     features = toxic_features(sample)
