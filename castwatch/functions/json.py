@@ -29,8 +29,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse(doc: Column | str) -> Column:
-    """Parse JSON text to VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(doc))
+    """Parse JSON text to VARIANT; NULL when the text is not exactly one valid JSON value.
+
+    Spark's parser stops at the end of the first value. Text after it would be
+    lost silently, so the document is parsed inside an object and also inside
+    an array: whatever follows the value breaks at least one of them.
+    """
+    text = _col(doc)
+    inside_object = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    inside_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(inside_array.isNotNull(), F.variant_get(inside_object, "$.d", "variant"))
 
 
 # Name of the parsed-document column added by :func:`with_parsed`.
@@ -48,8 +56,7 @@ def with_parsed(df, doc: str = "json_document", name: str = PARSED):
     """
     if name in df.columns:
         return df
-    row = F.struct(*[F.col(c) for c in df.columns], parse(doc).alias(name))
-    return df.select(F.inline(F.array(row)))
+    return df.select("*", F.explode(F.array(parse(doc))).alias(name))
 
 
 def is_object(doc: Column | str, parsed: Column | str) -> Column:

@@ -8,7 +8,7 @@ non-text values read as NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castwatch.functions import json as J
@@ -158,9 +158,11 @@ def latest_registration_points(devices: DataFrame) -> DataFrame:
     registration says; used where a long-running job must not stop on a
     re-registration.
     """
-    points = device_points(devices.select("id", "json_document", "created_on").withColumnRenamed("created_on", "_at"))
-    dated = points.join(devices.select("id", F.col("created_on").alias("_at")), "id")
-    newest = F.max_by(F.struct("lon", "lat"), F.struct("_at", "id"))
+    parsed = F.col(J.PARSED)
+    dated = J.with_parsed(devices).select(
+        "id", "created_on", J.text_at(parsed, "$.id_machine").alias("id_machine"), J.point_at(parsed, "$.geometry").alias("point")
+    )
+    newest = F.max_by(F.struct("point.lon", "point.lat"), F.struct("created_on", "id"))
     return (
         dated.filter(F.col("id_machine").isNotNull())
         .groupBy("id_machine")
@@ -241,15 +243,13 @@ def lookup_on_read(left: DataFrame, points: DataFrame, key: str = "id_machine")
             F.first("lat").alias("lat"),
         )
     )
-    joined = left.join(per_machine, key, "left")
-    check = F.when(
-        F.col("_documents") > 1,
-        F.raise_error(F.concat(F.lit("machine has more than one device document: "), F.col(key))),
-    )
+    error = F.raise_error(F.concat(F.lit("machine has more than one device document: "), F.col(key)))
+    # A filter runs whichever columns are read later; a check in a column would go with the column.
+    joined = left.join(per_machine, key, "left").filter(F.when(F.col("_documents") > 1, error.cast("boolean")).otherwise(True))
     cols = [c for c in left.columns if c != key]
     return joined.select(
         key,
-        F.coalesce(check.cast("double"), F.col("lon")).alias("lon"),
+        "lon",
         "lat",
         *cols,
     )
@@ -261,6 +261,30 @@ def lookup_on_write(left: DataFrame, table: DataFrame, key: str = "id_machine")
     return left.join(table.select(key, "lon", "lat"), key, "left").select(key, "lon", "lat", *cols)
 
 
+def registration_history(devices: DataFrame) -> DataFrame:
+    """When and where each machine was registered: one row per document that names a machine.
+
+    A registration is valid from its document's time until the machine's next
+    one (NULL for the current one); equal times are ordered by id. A machine has
+    few registrations, so its window is small. ``violations`` counts the typed
+    table's rules that the registration alone breaks.
+    """
+    parsed = F.col(J.PARSED)
+    point = J.point_at(parsed, "$.geometry")
+    rows = J.with_parsed(devices).select(
+        "id", *[J.text_at(parsed, f"$.{f}").alias(f) for f in TEXT_FIELDS], "created_on",
+        point["lon"].alias("lon"), point["lat"].alias("lat"),
+    ).filter("id_machine is not null")
+    broken = [F.char_length("id_machine") > 50, F.col("lon").isNull()]
+    broken += [F.col(c).isNull() | (F.char_length(c) > 100) for c in ("country", "state", "city")]
+    violations = sum((F.coalesce(b, F.lit(False)).cast("long") for b in broken), F.lit(0).cast("long"))
+    following = F.lead("created_on").over(Window.partitionBy("id_machine").orderBy("created_on", "id"))
+    return rows.select(
+        "id", "id_machine", F.col("created_on").alias("valid_from"), following.alias("valid_to"),
+        "country", "state", "city", "lon", "lat", violations.alias("violations"),
+    )
+
+
 def relocations(devices: DataFrame) -> DataFrame:
     """Machines registered more than once: first and newest registration, and whether it moved.
 

@@ -31,12 +31,11 @@ def sensor_quantiles(readings: DataFrame, key: str = "id_machine", accuracy: int
 
 
 def distinct_per_hour(rows: DataFrame, key: str = "id_machine", time_col: str = "created_on",
-                      rsd: float = 0.02) -> DataFrame:
+                      rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-NULL ``key`` per UTC hour of ``time_col``.
 
     ``rsd`` is the relative standard deviation of the HyperLogLog++ estimate;
-    0.02 keeps estimates within 5% with high probability, and small counts are
-    counted exactly by its sparse representation.
+    with 0.01, an error of 5% is five deviations away.
     """
     return (
         rows.filter(F.col(key).isNotNull())

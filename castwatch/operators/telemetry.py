@@ -57,19 +57,18 @@ def flatten(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def recent(df: DataFrame, as_of=None, horizon: str = DEFAULT_HORIZON, time_col: str = "created_on",
-           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+           bucket_seconds: int | None = None) -> DataFrame:
     """Rows with ``time_col >= as_of - horizon``; no upper bound.
 
-    ``as_of=None`` means the current time. When the frame carries a
-    ``time_bucket`` column (the stored layout, written with ranges of
-    ``bucket_seconds``), the same bound is stated on it so that partition
+    ``as_of=None`` means the current time. For a stored collection, give the
+    width of its ranges as ``bucket_seconds``: the same bound is then stated on ``time_bucket``, so that partition
     folders outside the window are never listed or read. Rows stored before
     the layout's floor share the range just below it, which this bound keeps
     whenever it could hold a matching row.
     """
     lower = as_of_bound(as_of, horizon)
     out = df.filter(F.col(time_col) >= lower)
-    if "time_bucket" in df.columns:
+    if bucket_seconds:
         first = F.floor(F.unix_seconds(lower) / bucket_seconds) * bucket_seconds
         out = out.filter(F.col("time_bucket") >= first)
     return out
@@ -96,9 +95,33 @@ def latest_per_key(df: DataFrame, key: str = "id_machine", time_col: str = "crea
     return base.join(latest, [key, time_col], "left_semi").select(*df.columns)
 
 
-def current_readings(collection: DataFrame, as_of=None, horizon: str = DEFAULT_HORIZON) -> DataFrame:
+def current_readings(collection: DataFrame, as_of=None, horizon: str = DEFAULT_HORIZON,
+                     bucket_seconds: int | None = None) -> DataFrame:
     """Latest recent rows per machine of a collection carrying ``id_machine``."""
-    return latest_per_key(recent(collection, as_of, horizon))
+    return latest_per_key(recent(collection, as_of, horizon, bucket_seconds=bucket_seconds))
+
+
+def episodes(alarms: DataFrame, gap: str = "10 minutes") -> DataFrame:
+    """Join alarms (``id_machine``, ``created_on``, ``probability``, ``failed``) into episodes.
+
+    An alarm at most ``gap`` after the machine's previous one continues its
+    episode. Alarms of a machine and second are summed first, so a chatty machine's
+    window holds no more rows than there are seconds.
+    """
+    at = F.unix_micros("created_on")
+    seconds = alarms.groupBy("id_machine", F.floor(at / 1_000_000).alias("second")).agg(
+        F.min("created_on").alias("started"), F.max("created_on").alias("ended"), F.count(F.lit(1)).alias("alarms"),
+        F.max("probability").alias("peak"), F.count_if(F.col("failed") == 1).alias("confirmed"),
+        F.count_if(F.col("failed") == 0).alias("denied"),
+    )
+    order = Window.partitionBy("id_machine").orderBy("second")
+    since = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(order))
+    begins = F.coalesce(since > interval_micros(gap), F.lit(True)).cast("long")
+    numbered = seconds.withColumn("begins", begins).withColumn("episode", F.sum("begins").over(order))
+    return numbered.groupBy("id_machine", "episode").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("alarms").alias("alarms"),
+        F.max("peak").alias("peak_probability"), F.sum("confirmed").alias("confirmed"), F.sum("denied").alias("denied"),
+    ).drop("episode")
 
 
 def current_metrics_from(latest_rows: DataFrame) -> DataFrame:

@@ -17,16 +17,16 @@ def registered_machines(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_readings(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Reading rows that cannot be scored or located, with the first reason; stored with the raw document."""
     target = path or fresh_path(spark, "quarantine")
-    bad = Q.quarantine(tables.spread(tables.metric_docs(spark, folder)), registered_machines(spark, folder))
+    bad = Q.quarantine(tables.metric_docs(spark, folder), registered_machines(spark, folder))
     bad.write.mode("error").partitionBy("reason").parquet(target)
-    return spark.read.parquet(target).select("id", "created_on", "load_id", "reason")
+    return spark.read.schema(bad.schema).parquet(target).select("id", "created_on", "load_id", "reason")
 
 
 def malformed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Stored reading rows that are not JSON objects or whose id disagrees with ``_id``."""
-    return Q.malformed(tables.spread(tables.metric_docs(spark, folder)))
+    return Q.malformed(tables.metric_docs(spark, folder))
 
 
 def sensor_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How each sensor field arrives, over all JSON-object reading documents."""
-    return Q.sensor_profile(tables.spread(tables.metric_docs(spark, folder)))
+    return Q.sensor_profile(tables.metric_docs(spark, folder))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +37,19 @@ def labelled_readings(spark: SparkSession, folder: str) -> DataFrame:
     return readings.join(verdicts.withColumnRenamed("reading_id", "id"), "id").withColumnRenamed("id", "reading_id")
 
 
-def failure_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, str, float | None]:
-    """Fit (once per session and folder) and save the failure model.
+def failure_model(spark: SparkSession, folder: str, path: str | None = None,
+                  fit: bool = False) -> tuple[PipelineModel, str, float | None]:
+    """The failure model: the one saved at ``path``, else one fitted on the folder's verdicts and saved.
+
+    Scoring jobs of a session share one fit; ``fit`` makes a new one, with verdicts that came since.
 
     Returns the model, the folder it was saved to and its held-out area under
     the ROC curve (None when the held-out fifth lacks a class).
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    if key not in _FITTED:
+    if path:
+        return S.load_model(path), path, None
+    key = (spark.sparkContext.applicationId, folder)
+    if fit or key not in _FITTED:
         rows = labelled_readings(spark, folder).cache()
         try:
             train = rows.filter(~S.is_held_out("reading_id"))
@@ -68,7 +72,7 @@ def train_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     ``p_failure``. The fitted pipeline and its held-out AUC are saved under the
     session's shared folder.
     """
-    model, _, _ = failure_model(spark, folder)
+    model, _, _ = failure_model(spark, folder, fit=True)
     held = labelled_readings(spark, folder).filter(S.is_held_out("reading_id"))
     return S.failure_probability(held, model).select("reading_id", "failed", "p_failure")
 
@@ -77,7 +81,8 @@ def failure_model_search(spark: SparkSession, folder: str) -> DataFrame:
     """Search model families and settings; one row per candidate, the best marked.
 
     Candidates are ranked on a validation split of the training readings; the
-    chosen model is then measured on the held-out fifth.
+    chosen model is then measured on the held-out fifth and saved; ``model_path``
+    names its folder, which the scoring jobs take.
     """
     rows = labelled_readings(spark, folder).cache()
     try:
@@ -85,47 +90,61 @@ def failure_model_search(spark: SparkSession, folder: str) -> DataFrame:
         held = rows.filter(S.is_held_out("reading_id"))
         best, results = S.search(train)
         held_auc = S.held_out_auc(S.failure_probability(held, best))
+        path = fresh_path(spark, "failure_model")
+        S.save_model(spark, best, path, {"held_out_auc": held_auc, "training_rows": train.count()})
     finally:
         rows.unpersist()
     top = max(range(len(results)), key=lambda i: results[i]["validation_auc"])
     table = [
-        (r["family"], r["params"], r["validation_auc"], i == top, held_auc if i == top else None)
+        (r["family"], r["params"], r["validation_auc"], i == top, held_auc if i == top else None, path if i == top else None)
         for i, r in enumerate(results)
     ]
-    schema = "family string, params string, validation_auc double, chosen boolean, held_out_auc double"
+    schema = "family string, params string, validation_auc double, chosen boolean, held_out_auc double, model_path string"
     return spark.createDataFrame(table, schema)
 
 
-def predict_failure(spark: SparkSession, folder: str, as_of=None, horizon: str = DEFAULT_HORIZON) -> DataFrame:
+def predict_failure(spark: SparkSession, folder: str, as_of=None, horizon: str = DEFAULT_HORIZON,
+                    model_path: str | None = None) -> DataFrame:
     """Current readings with the model's predicted class."""
-    model, _, _ = failure_model(spark, folder)
+    model, _, _ = failure_model(spark, folder, model_path)
     return S.score(current_metrics(spark, folder, as_of, horizon), model).drop("prediction_probability")
 
 
-def prediction_probability(spark: SparkSession, folder: str, as_of=None, horizon: str = DEFAULT_HORIZON) -> DataFrame:
+def prediction_probability(spark: SparkSession, folder: str, as_of=None, horizon: str = DEFAULT_HORIZON,
+                           model_path: str | None = None) -> DataFrame:
     """Per current reading: machine, predicted class and the confidence in it."""
-    model, _, _ = failure_model(spark, folder)
+    model, _, _ = failure_model(spark, folder, model_path)
     scored = S.score(current_metrics(spark, folder, as_of, horizon), model)
     return scored.select("id_machine", "prediction", "prediction_probability")
 
 
-def score_all_readings(spark: SparkSession, folder: str) -> DataFrame:
+def score_all_readings(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Every stored reading with a machine id, scored, for trends and back-testing."""
-    model, _, _ = failure_model(spark, folder)
+    model, _, _ = failure_model(spark, folder, model_path)
     stored = collection(tables.metric_docs(spark, folder), keep_parsed=True).filter(F.col("id_machine").isNotNull())
     readings = T.flatten(stored, keep=["id", "created_on"])
     return S.score(readings, model).select("id", "id_machine", "created_on", "prediction", "prediction_probability")
 
 
-def scored_from(spark: SparkSession, located: DataFrame, folder: str) -> DataFrame:
-    model, _, _ = failure_model(spark, folder)
+def failure_episodes(spark: SparkSession, folder: str, gap: str = "10 minutes", least: float = 0.8,
+                     model_path: str | None = None) -> DataFrame:
+    """Confident failure predictions of each machine joined into alarm episodes, with the technicians' verdicts."""
+    confident = (F.col("prediction") == 1) & (F.col("prediction_probability") >= least)
+    verdicts = S.latest_verdicts(tables.failure_labels(spark, folder)).select(F.col("reading_id").alias("id"), "failed")
+    alarms = score_all_readings(spark, folder, model_path).filter(confident).join(verdicts, "id", "left")
+    return T.episodes(alarms.withColumnRenamed("prediction_probability", "probability"), gap)
+
+
+def scored_from(spark: SparkSession, located: DataFrame, folder: str, model_path: str | None = None) -> DataFrame:
+    model, _, _ = failure_model(spark, folder, model_path)
     return S.score(located, model).select(
         F.col("id_machine").alias("id"), "lon", "lat", "prediction", "prediction_probability"
     )
 
 
-def scored_devices(spark: SparkSession, folder: str, as_of=None, horizon: str = DEFAULT_HORIZON) -> DataFrame:
+def scored_devices(spark: SparkSession, folder: str, as_of=None, horizon: str = DEFAULT_HORIZON,
+                   model_path: str | None = None) -> DataFrame:
     """Current readings located from device documents and scored."""
     current = current_metrics(spark, folder, as_of, horizon)
     located = D.lookup_on_read(current, D.device_points(tables.device_docs(spark, folder)))
-    return scored_from(spark, located, folder)
+    return scored_from(spark, located, folder, model_path)

@@ -2,12 +2,14 @@
 
 Jobs that persist tables write under the session's shared checkpoint folder
 (``spark.checkpoint.dir``), which a cluster points at shared storage. When the
-setting is absent (a local session, as in tests) a fresh local folder is made
-and registered, so later jobs of the same session share it.
+setting is absent in a local session, as in tests, a fresh local folder is made
+and registered, so later jobs of the same session share it. On a cluster, where
+executors would each write to their own disk, that is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -24,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="castwatch-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -41,5 +45,4 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     The count is a separate, cheap job over an already filtered side; beyond the
     bound the join falls back to a shuffle join chosen by the planner.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -17,12 +17,12 @@ from castwatch.sources.storage import path_exists, read_latest, write_version
 
 def flatten_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading as ``id_machine`` and 12 typed sensors (one rename)."""
-    return T.flatten(tables.spread(tables.metric_docs(spark, folder)))
+    return T.flatten(tables.metric_docs(spark, folder))
 
 
 def conform_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading cast to its 14 declared fields, keeping id, arrival and load."""
-    return T.conform(tables.spread(tables.metric_docs(spark, folder)))
+    return T.conform(tables.metric_docs(spark, folder))
 
 
 def recent_window(spark: SparkSession, folder: str, as_of=None, horizon: str = DEFAULT_HORIZON) -> DataFrame:
@@ -54,6 +54,16 @@ def current_metrics(spark: SparkSession, folder: str, as_of=None, horizon: str =
     return T.flatten(latest)
 
 
+def current_metrics_at_last_arrival(spark: SparkSession, folder: str, horizon: str = DEFAULT_HORIZON) -> DataFrame:
+    """The current-readings view as of the newest stored arrival, for replaying recorded data.
+
+    A redelivered document isn't stored again, so its later arrivals don't move the clock.
+    """
+    firsts = tables.metric_docs(spark, folder).groupBy("id").agg(F.min("created_on").alias("first"))
+    as_of = firsts.agg(F.max("first")).first()[0]
+    return current_metrics(spark, folder, as_of or "1970-01-01 00:00:00", horizon)
+
+
 def current_metrics_history(spark: SparkSession, folder: str, horizon: str = DEFAULT_HORIZON,
                             step_seconds: int = 60) -> DataFrame:
     """The current view replayed at every minute of the recorded period.

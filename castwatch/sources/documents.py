@@ -57,19 +57,23 @@ def import_documents(spark: SparkSession, lines: DataFrame, collection_path: str
                      created_on=None) -> tuple[DataFrame, DataFrame]:
     """Load a dump into the collection at ``collection_path``; rejects go to ``rejects_path``.
 
-    Ids already in the collection are not loaded again, and rejected line
-    numbers already recorded are not recorded again, so a rerun adds no rows.
+    Ids already in the collection are not loaded again; a line that brings another
+    document for a stored id is rejected. Rejected lines already recorded with
+    their number are not recorded again, so a rerun adds no rows.
     Returns the collection and the rejects as stored.
     """
     accepted, rejected = parse_dump(lines)
     stamp = F.current_timestamp() if created_on is None else F.lit(created_on).cast("timestamp")
-    rows = accepted.select("id", "json_document", stamp.alias("created_on"))
     if path_exists(spark, collection_path):
-        rows = rows.join(spark.read.parquet(collection_path).select("id"), "id", "left_anti")
+        stored = spark.read.parquet(collection_path).select("id", F.col("json_document").alias("_stored"))
+        changed = accepted.join(stored, "id").filter(F.col("json_document") != F.col("_stored"))
+        rejected = rejected.unionByName(changed.select("line_no", F.lit("stored_id").alias("reason"), F.col("json_document").alias("line")))
+        accepted = accepted.join(stored, "id", "left_anti")
     if path_exists(spark, rejects_path):
-        rejected = rejected.join(spark.read.parquet(rejects_path).select("line_no"), "line_no", "left_anti")
-    rows.write.mode("append").parquet(collection_path)
+        rejected = rejected.join(spark.read.parquet(rejects_path).select("line_no", "line"), ["line_no", "line"], "left_anti")
+    # Rejects first: they are found by comparing with the collection as it was.
     rejected.write.mode("append").parquet(rejects_path)
+    accepted.select("id", "json_document", stamp.alias("created_on")).write.mode("append").parquet(collection_path)
     return spark.read.parquet(collection_path), spark.read.parquet(rejects_path)
 
 

@@ -23,8 +23,11 @@ DECISION = T.StructType(COLLECTION.fields + [T.StructField("_superseded", T.Bool
 
 
 def read_collection(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored collection with its declared schema (``time_bucket`` stays BIGINT)."""
-    return spark.read.schema(COLLECTION).parquet(path).select(*STORED)
+    """Read a stored collection with its declared schema (``time_bucket`` stays BIGINT).
+
+    A row without an id marks a range whose readings all moved to earlier ranges; it is no reading.
+    """
+    return spark.read.schema(COLLECTION).parquet(path).filter("id is not null").select(*STORED)
 
 
 def _write(df: DataFrame, path: str, mode: str, clustered: bool = True, ranged: bool = True) -> None:
@@ -123,6 +126,9 @@ def append_new_metrics(spark: SparkSession, batch: DataFrame, path: str,
         buckets = staged_superseded.select("time_bucket").distinct()
         affected = read_collection(spark, path).join(buckets, "time_bucket", "left_semi")
         kept = affected.join(staged_superseded.select("id", "created_on"), ["id", "created_on"], "left_anti")
+        # Overwriting replaces only ranges that get rows, so each rewritten range also gets a row without an id.
+        marks = buckets.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in COLLECTION.fields if f.name != "time_bucket"], "time_bucket")
+        kept = kept.select(*STORED).unionByName(marks)
         rewrite_path = fresh_path(spark, "append-rewrite")
         kept.write.parquet(rewrite_path)
         rewrite = spark.read.schema(COLLECTION).parquet(rewrite_path).select(*STORED)

@@ -21,21 +21,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core before per-row parsing.
-
-    Parquet splits no finer than a row group, so a small table written as one
-    file can yield fewer scan tasks than cores. Such a scan is redistributed
-    round-robin (even under any key skew); a large input, already split into
-    many tasks, is left as it is. Filters and column pruning still reach the
-    scan below the redistribution.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def device_docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "device_docs")
 

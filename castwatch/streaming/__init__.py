@@ -30,7 +30,7 @@ def _registered(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ingest_metrics(spark: SparkSession, folder: str, root: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the reading table as a stream into the time-partitioned collection (plus rejects)."""
-    fleet = FleetStream(root or fresh_path(spark, "fleet_stream"), registered=_registered(spark, folder),
+    fleet = FleetStream(root or fresh_path(spark, "fleet_stream"), registered=lambda: _registered(spark, folder),
                         stages={"ingest"})
     fleet.start(spark, stream_table(spark, folder, "metric_docs", max_files_per_trigger))
     return read_collection(spark, fleet.collection)

@@ -19,6 +19,7 @@ that sends a large share of the rows never lands whole in one task.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -35,7 +36,7 @@ from castwatch.operators import scoring as S
 from castwatch.operators import telemetry as TM
 from castwatch.schemas import VIEW_SENSORS
 from castwatch.plans.storage import bounded_broadcast
-from castwatch.sources.layout import append_new_metrics
+from castwatch.sources.layout import append_new_metrics, read_collection
 from castwatch.streaming.sources import run
 from castwatch.streaming.state import latest_batch, read_batches, write_batch
 
@@ -86,7 +87,8 @@ class FleetStream:
     """Where the stream keeps its tables, and which stages run."""
 
     root: str
-    registered: DataFrame | None = None  # distinct machine ids of device documents (for rejects)
+    # Machine ids of device documents (for rejects), or a function that reads them anew for each batch.
+    registered: DataFrame | Callable[[], DataFrame] | None = None
     points: DataFrame | None = None  # one location per machine (for map layers)
     model: PipelineModel | None = None  # failure model (for map layers)
     horizon: str = "10 seconds"
@@ -96,10 +98,9 @@ class FleetStream:
     stages: set = field(default_factory=lambda: {"ingest"})
 
     def _known(self) -> DataFrame:
-        """The registered machine ids, size-checked for broadcast once for the whole stream."""
-        if not hasattr(self, "_known_ids"):
-            self._known_ids = bounded_broadcast(self.registered.select("id_machine").distinct().cache())
-        return self._known_ids
+        """The machine ids registered by now, size-checked for broadcast in each batch."""
+        registered = self.registered() if callable(self.registered) else self.registered
+        return bounded_broadcast(registered.select("id_machine").distinct())
 
     @property
     def collection(self) -> str:
@@ -132,7 +133,15 @@ class FleetStream:
         fresh = fresh.select(*[f.name for f in LATEST.fields])
         previous = self._state(spark, batch_id, "latest")
         previous = None if previous is None else previous.select(*[f.name for f in LATEST.fields])
-        union = fresh if previous is None else previous.unionByName(fresh)
+        union = fresh
+        if previous is not None:
+            # An id that came again with an earlier arrival moves back in time. What it had displaced is
+            # no longer in the state, so its machine's readings are taken from the collection.
+            moved = previous.select("id", "id_machine", F.col("created_on").alias("_was")).join(new_rows.select("id", "created_on"), "id")
+            moved = moved.filter(F.col("created_on") != F.col("_was")).select("id_machine").distinct()
+            again = read_collection(spark, self.collection).join(moved, "id_machine", "left_semi")
+            again = TM.flatten(TM.latest_per_key(again), keep=["id", "created_on"]).select(*previous.columns)
+            union = previous.unionByName(fresh).join(moved, "id_machine", "left_anti").select(*previous.columns).unionByName(again)
         merged = TM.latest_per_key(union.dropDuplicates(["id"]))
 
         # The clock is the greatest arrival seen so far; each batch stores the running value.

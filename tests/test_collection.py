@@ -34,7 +34,7 @@ def test_any_order_of_loads_gives_the_same_collection(spark, scratch_dir):
 def test_time_filter_prunes_partitions(spark, scratch_dir):
     stored = collection(tables.metric_docs(spark, data_dir("sf0.001")))
     out = layout.partition_by_time(spark, stored, f"{scratch_dir}/p")
-    recent = T.recent(out, "2026-03-02 23:59:50", "10 seconds")
+    recent = T.recent(out, "2026-03-02 23:59:50", "10 seconds", bucket_seconds=60)
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(time_bucket" in plan
     assert recent.count() == T.recent(stored, "2026-03-02 23:59:50", "10 seconds").count()
@@ -78,6 +78,6 @@ def test_bucket_bound_keeps_every_row_near_the_floor(spark, scratch_dir):
     stored = layout.partition_by_time(spark, collection(raw), f"{scratch_dir}/p")
     for as_of, horizon in [("2021-09-01 00:00:05", "10 seconds"), ("2021-09-01 00:01:00", "1 second"),
                            ("2021-09-01 00:00:00", "1 day")]:
-        got = sorted(r["id"] for r in T.recent(stored, as_of, horizon).collect())
+        got = sorted(r["id"] for r in T.recent(stored, as_of, horizon, bucket_seconds=60).collect())
         want = sorted(r["id"] for r in T.recent(collection(raw), as_of, horizon).collect())
         assert got == want
