@@ -139,9 +139,11 @@ class FleetStream:
             # no longer in the state, so its machine's readings are taken from the collection.
             moved = previous.select("id", "id_machine", F.col("created_on").alias("_was")).join(new_rows.select("id", "created_on"), "id")
             moved = moved.filter(F.col("created_on") != F.col("_was")).select("id_machine").distinct()
-            again = read_collection(spark, self.collection).join(moved, "id_machine", "left_semi")
-            again = TM.flatten(TM.latest_per_key(again), keep=["id", "created_on"]).select(*previous.columns)
-            union = previous.unionByName(fresh).join(moved, "id_machine", "left_anti").select(*previous.columns).unionByName(again)
+            union = previous.unionByName(fresh)
+            if not moved.isEmpty():
+                again = read_collection(spark, self.collection).join(moved, "id_machine", "left_semi")
+                again = TM.flatten(TM.latest_per_key(again), keep=["id", "created_on"]).select(*previous.columns)
+                union = union.join(moved, "id_machine", "left_anti").select(*previous.columns).unionByName(again)
         merged = TM.latest_per_key(union.dropDuplicates(["id"]))
 
         # The clock is the greatest arrival seen so far; each batch stores the running value.
