@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column
@@ -75,7 +76,9 @@ def encode(text: str | Column, ranks_file: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        return texts.map(byte_pairs(ranks_file).encode)
+        coder = byte_pairs(ranks_file)
+        # Arrays, as a list takes nine times the memory of its 32-bit ids.
+        return pd.Series([np.array(coder.encode(t), np.int32) for t in texts], dtype=object)
 
     return ids(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
