@@ -285,6 +285,17 @@ def registration_history(devices: DataFrame) -> DataFrame:
     )
 
 
+def place_at(readings: DataFrame, history: DataFrame, time_col: str = "as_of") -> DataFrame:
+    """Attach ``lon``, ``lat`` of each machine's registration valid at ``time_col``; NULL without one.
+
+    A machine's registrations don't overlap, so no reading is doubled.
+    """
+    periods = history.select(F.col("id_machine").alias("_machine"), "valid_from", "valid_to", "lon", "lat")
+    then = (F.col("valid_from") <= F.col(time_col)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col(time_col)))
+    joined = readings.join(periods, (F.col("id_machine") == F.col("_machine")) & then, "left")
+    return joined.drop("_machine", "valid_from", "valid_to")
+
+
 def relocations(devices: DataFrame) -> DataFrame:
     """Machines registered more than once: first and newest registration, and whether it moved.
 

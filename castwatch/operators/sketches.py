@@ -20,12 +20,13 @@ def sensor_quantiles(readings: DataFrame, key: str = "id_machine", accuracy: int
     ``readings`` carries ``key`` and the 12 sensors under their source names.
     ``accuracy`` bounds the rank error at ``n / accuracy``.
     """
-    pairs = ", ".join(f"'{s}', `{s}`" for s in SENSORS)
-    long = readings.filter(F.col(key).isNotNull()).selectExpr(
-        key, f"stack({len(SENSORS)}, {pairs}) as (sensor, value)"
-    ).filter(F.col("value").isNotNull())
-    q = F.percentile_approx("value", [0.5, 0.95], accuracy)
-    return long.groupBy(key, "sensor").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    def of(name: str):
+        q = F.percentile_approx(name, [0.5, 0.95], accuracy)
+        return F.struct(F.lit(name).alias("sensor"), F.count(name).alias("n"), q.alias("_q")).alias(name)
+
+    # All sensors are aggregated side by side and become rows afterwards, so readings aren't multiplied.
+    machines = readings.filter(F.col(key).isNotNull()).groupBy(key).agg(*map(of, SENSORS))
+    return machines.select(key, F.inline(F.array(*SENSORS))).filter("n > 0").select(
         key, "sensor", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from castwatch.functions import json as J
-from castwatch.functions.time import as_of_bound, ceil_to, interval_micros, seconds_between
+from castwatch.functions.time import as_of_bound, ceil_to, floor_to, interval_micros, seconds_between
 from castwatch.schemas import DEFAULT_BUCKET_SECONDS, DEFAULT_HORIZON, SENSORS, VIEW_RENAMES
 from castwatch.sources.collection import machine_id
 
@@ -47,6 +47,19 @@ def conform(metric_docs: DataFrame) -> DataFrame:
     )
 
 
+def hourly_statistics(readings: DataFrame) -> DataFrame:
+    """Count, least, greatest and mean value by machine, hour of arrival and sensor (source names).
+
+    All sensors are aggregated side by side and become rows afterwards, so readings aren't multiplied.
+    """
+    def of(name: str) -> Column:
+        found = [F.count(name).alias("readings"), F.min(name).alias("minimum"), F.max(name).alias("maximum"), F.avg(name).alias("mean")]
+        return F.struct(F.lit(name).alias("sensor"), *found).alias(name)
+
+    hours = readings.filter("id_machine is not null").groupBy("id_machine", floor_to("created_on", 3600).alias("hour"))
+    return hours.agg(*map(of, SENSORS)).select("id_machine", "hour", F.inline(F.array(*SENSORS))).filter("readings > 0")
+
+
 def flatten(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``id_machine`` and the 12 view sensors of each reading document.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from castwatch.operators import devices as D
+from castwatch.operators import reconcile
+from castwatch.functions import json as J
 from castwatch.plans.storage import fresh_path
 from castwatch.sources import documents as docs
 from castwatch.sources import tables
@@ -103,3 +105,11 @@ def export_device_collection(spark: SparkSession, folder: str, path: str | None
 def machine_relocations(spark: SparkSession, folder: str) -> DataFrame:
     """Machines registered more than once, with their first and newest place and whether they moved."""
     return D.relocations(tables.device_docs(spark, folder))
+
+
+def reconcile_device_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are missing from the device collection, extra in it or changed, against the exported dump."""
+    accepted, _ = docs.parse_dump(tables.device_export(spark, folder))
+    # Lines without an id of their own can't be matched.
+    dump = J.with_parsed(accepted.select("id", "json_document")).filter(J.object_id(J.PARSED).isNotNull())
+    return reconcile.differences(dump, tables.device_docs(spark, folder))

@@ -73,13 +73,18 @@ def current_metrics_history(spark: SparkSession, folder: str, horizon: str = DEF
     ``(minute, machine)`` are kept.
     """
     stored = collection(tables.metric_docs(spark, folder)).select("id", "id_machine", "created_on")
+    return replay(stored, horizon, step_seconds).select("as_of", "id", "id_machine", "created_on")
+
+
+def replay(stored: DataFrame, horizon: str = DEFAULT_HORIZON, step_seconds: int = 60) -> DataFrame:
+    """The rows of a collection that the current view showed at each step, with ``as_of`` added."""
     last = None
     if interval_micros(horizon) >= step_seconds * 1_000_000:
         # Windows longer than a step can reach past the recorded period; cap them.
         end = stored.agg(F.max("created_on").alias("m")).select(ceil_to("m", step_seconds)).first()[0]
         last = F.lit(end).cast("timestamp")
     windows = T.history_windows(stored, horizon, step_seconds, last)
-    return T.latest_per_window(windows).select("as_of", "id", "id_machine", "created_on")
+    return T.latest_per_window(windows)
 
 
 def machine_dropouts(spark: SparkSession, folder: str, horizon: str = DEFAULT_HORIZON) -> DataFrame:

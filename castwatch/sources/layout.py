@@ -30,6 +30,11 @@ def read_collection(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COLLECTION).parquet(path).filter("id is not null").select(*STORED)
 
 
+def read_decision(spark: SparkSession, staging: str) -> DataFrame:
+    """What an append decided: rows added, and rows taken out of their ranges (``_superseded``)."""
+    return spark.read.schema(DECISION).parquet(f"{staging}/append")
+
+
 def _write(df: DataFrame, path: str, mode: str, clustered: bool = True, ranged: bool = True) -> None:
     # Parquet INT96 timestamps carry no min/max statistics; write microseconds.
     df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -111,7 +116,7 @@ def append_new_metrics(spark: SparkSession, batch: DataFrame, path: str,
             )
         )
         decision.write.mode("overwrite").parquet(f"{staging}/append")
-    staged = spark.read.schema(DECISION).parquet(f"{staging}/append")
+    staged = read_decision(spark, staging)
     staged_append = staged.filter(~F.col("_superseded")).select(*STORED)
     staged_superseded = staged.filter("_superseded").select("id", "created_on", "time_bucket")
 
