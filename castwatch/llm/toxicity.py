@@ -24,6 +24,11 @@ BEGINNINGS = (4, 5, 6)
 WORD = re.compile(r"[^\W_]+")
 
 
+def lower_words(text: str | None) -> list[str]:
+    """The words in lower case, as many as ``WORD`` finds in the text itself: İ alone would become two characters."""
+    return WORD.findall(text.replace("İ", "i").lower()) if text else []
+
+
 def word_features(word: str) -> list[str]:
     """The whole word, marked by a final blank, and its beginnings of 4 to 6 letters."""
     return [word + " ", *(word[:n] for n in BEGINNINGS if len(word) >= n)]
@@ -40,7 +45,7 @@ def toxic_features(sample: DataFrame, support: int = 3, odds: float = 30.0, most
         for batch in batches:
             docs, toxic = Counter(), Counter()
             for t, y in zip(batch["text"], batch["label"]):
-                own = {f for w in set(WORD.findall((t or "").lower())) for f in word_features(w)}
+                own = {f for w in set(lower_words(t)) for f in word_features(w)}
                 docs.update(own)
                 if y:
                     toxic.update(own)
@@ -111,7 +116,7 @@ class SpanModel:
     def tag(self, text: str | None) -> tuple[float, list[dict[str, int]]]:
         """The highest marginal of a toxic word, and the spans (``start``, ``end`` in characters) of words
         whose marginal is a half or more. A text without words scores 0."""
-        found = WORD.findall(text.lower()) if text else []
+        found = lower_words(text)
         if not found:
             return 0.0, []
         n, rows = len(found), -(-len(found) // CHAIN)
@@ -170,7 +175,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
         for batch in batches:
             rows = []
             for t, toxic in zip(batch["text"], batch["label"]):
-                w = WORD.findall((t or "").lower())
+                w = lower_words(t)
                 for at in range(0, len(w), CHAIN):
                     part = w[at : at + CHAIN]
                     tags = [int(bool(toxic) and any(f in features for f in word_features(x))) for x in part]

@@ -86,6 +86,13 @@ def test_components_of_a_long_chain(spark):
     assert {r["node"]: r["root"] for r in connected_components(edges).collect()} == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
 
 
+def test_toxic_spans_keep_their_place_behind_letters_with_a_longer_lower_case():
+    model = toxicity.SpanModel({"badword ": 12.0}, -6.0, np.zeros((2, 2)))
+    text = "İİ İstanbul a BADWORD b"
+    score, spans = model.tag(text)
+    assert score > 0.5 and [text[s["start"] : s["end"]] for s in spans] == ["BADWORD"]
+
+
 def test_quality_and_toxicity_find_held_out_documents(spark):
     rng = random.Random(3)
     rows, labels = [], []
