@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from castwatch.functions import json as J
-from castwatch.functions.pretty import indent_json
 from castwatch.schemas import MAX_ID_LENGTH, MAX_TEXT_LENGTH
 
 TEXT_FIELDS = ["id_machine", "country", "state", "city"]
@@ -111,15 +110,14 @@ def serialize(devices: DataFrame) -> DataFrame:
     return devices.select("id", text.alias("text"))
 
 
-def serialize_pretty(devices: DataFrame, indent: int = 2) -> DataFrame:
-    """Each document as indented, multi-line JSON text.
+def serialize_pretty(devices: DataFrame) -> DataFrame:
+    """Each document as indented JSON text, one field a line.
 
-    The variant is rendered compactly on the executors and then re-indented by
-    a vectorized pandas function; nested values of any shape are handled, and
-    the text parses back to the same value.
+    Values inside a field stay on its line. Text that is not a JSON object is returned as it is.
     """
-    compact = F.coalesce(F.to_json(J.parse("json_document")), F.col("json_document"))
-    return devices.select("id", indent_json(indent)(compact).alias("text"))
+    fields = F.try_variant_get(F.col(J.PARSED), "$", "map<string,variant>")
+    text = F.to_json(fields, {"pretty": "true", "ignoreNullFields": "false"})
+    return J.with_parsed(devices).select("id", F.coalesce(text, "json_document").alias("text"))
 
 
 def reregistered(devices: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castwatch.schemas import VIEW_SENSORS
@@ -40,6 +40,31 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
     )
 
 
+def verdict_periods(labels: DataFrame) -> DataFrame:
+    """Each verdict with ``replaced_at``, the time of the reading's next verdict (NULL for the last one).
+
+    A verdict holds at a time after ``labeled_at`` and not after ``replaced_at``. Of verdicts given at the same time,
+    failure is the later one.
+    """
+    order = Window.partitionBy("reading_id").orderBy("labeled_at", "failed")
+    return labels.filter("reading_id is not null and failed is not null").select(
+        "reading_id", "labeled_at", "failed", F.lead("labeled_at").over(order).alias("replaced_at"),
+        F.lead(F.lit(True), 1, False).over(order).alias("replaced"),
+    )
+
+
+def hourly_warnings(judged: DataFrame, least: float = 0.8) -> DataFrame:
+    """For each hour of back-tested readings: failures warned of, failures missed and false alarms.
+
+    A warning is a failure probability of ``least`` or more; without a model there is none.
+    """
+    warned, failed = F.coalesce(F.col("p_failure") >= least, F.lit(False)), F.col("failed") == 1
+    return judged.groupBy("hour").agg(
+        F.count_if(warned & failed).alias("warned"), F.count_if(~warned & failed).alias("missed"),
+        F.count_if(warned & ~failed).alias("false_alarms"),
+    )
+
+
 def is_held_out(reading_id: Column | str) -> Column:
     """Fixed rule on the reading id that puts one fifth of readings in the held-out set."""
     rid = F.col(reading_id) if isinstance(reading_id, str) else reading_id

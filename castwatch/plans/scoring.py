@@ -103,6 +103,40 @@ def failure_model_search(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(table, schema)
 
 
+def backtest_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Would the failure model have warned in time? Judge each hour's readings by what was known before it.
+
+    Returns one row for each labelled reading: ``reading_id``, ``hour``, ``failed`` (the last verdict), ``trained_on``
+    (readings that had arrived and been judged before the hour) and ``p_failure`` by a model fitted on these, with the
+    verdicts of that time; NULL while they lack a class. Each hour's result is written before the next model is fitted.
+    The failures warned of and missed and the false alarms of each hour are saved beside them, as ``warnings``.
+    """
+    target = fresh_path(spark, "failure_backtest")
+    periods = S.verdict_periods(tables.failure_labels(spark, folder))
+    ids = periods.select(F.col("reading_id").alias("id")).distinct()
+    raw = tables.metric_docs(spark, folder).join(bounded_broadcast(ids), "id", "left_semi")
+    readings = T.flatten(first_arrivals(raw), keep=["id", "created_on"]).withColumnRenamed("id", "reading_id")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_on") / 3600) * 3600)
+    readings.join(periods, "reading_id").withColumn("hour", hour).write.parquet(f"{target}/verdicts")
+    verdicts = spark.read.parquet(f"{target}/verdicts")
+    judged = verdicts.filter("not replaced")
+    schema = "reading_id string, hour timestamp, failed int, trained_on bigint, p_failure double"
+    spark.createDataFrame([], schema).write.parquet(f"{target}/readings")
+    for (start,) in judged.select("hour").distinct().orderBy("hour").toLocalIterator():
+        before = F.lit(start)
+        known = verdicts.filter(
+            (F.col("created_on") < before) & (F.col("labeled_at") < before) & (~F.col("replaced") | (F.col("replaced_at") >= before))
+        )
+        n, classes = known.agg(F.count("*"), F.count_distinct("failed")).first()
+        rows = judged.filter(F.col("hour") == before)
+        scored = S.failure_probability(rows, S.fit_failure_model(known)) if classes == 2 else rows.withColumn("p_failure", F.lit(None).cast("double"))
+        scored.select("reading_id", "hour", "failed", F.lit(n).alias("trained_on"), "p_failure").write.mode("append").parquet(f"{target}/readings")
+    result = spark.read.schema(schema).parquet(f"{target}/readings")
+    S.hourly_warnings(result).write.parquet(f"{target}/warnings")
+    log.info("back-test saved to %s", target)
+    return result
+
+
 def predict_failure(spark: SparkSession, folder: str, as_of=None, horizon: str = DEFAULT_HORIZON,
                     model_path: str | None = None) -> DataFrame:
     """Current readings with the model's predicted class."""

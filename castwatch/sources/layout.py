@@ -9,7 +9,7 @@ statistics let readers skip data for a machine or a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,10 @@ STORED = [f.name for f in COLLECTION.fields]
 DECISION = T.StructType(COLLECTION.fields + [T.StructField("_superseded", T.BooleanType())])
 
 
+def _newest_first() -> list[Column]:
+    return [F.col("time_bucket"), F.desc("created_on"), F.asc_nulls_last("id_machine")]
+
+
 def read_collection(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored collection with its declared schema (``time_bucket`` stays BIGINT).
 
@@ -40,10 +44,10 @@ def _write(df: DataFrame, path: str, mode: str, clustered: bool = True, ranged:
     df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     if ranged:
         # Contiguous time per task: each range folder gets few files, and one
-        # busy minute is still split across tasks by arrival time and id.
-        df = df.repartitionByRange("time_bucket", F.desc("created_on"), "id")
+        # busy minute is still split across tasks.
+        df = df.repartitionByRange(*_newest_first(), "id")
     if clustered:
-        df = df.sortWithinPartitions("time_bucket", F.desc("created_on"), F.asc_nulls_last("id_machine"))
+        df = df.sortWithinPartitions(*_newest_first())
     (
         df.write.mode(mode)
         .option("maxRecordsPerFile", 1_000_000)
@@ -167,11 +171,11 @@ def cluster_by_time_device(spark: SparkSession, collection: DataFrame, path: str
                            tasks: int | None = None) -> DataFrame:
     """Rewrite a time-partitioned collection so each range is sorted newest first, then by machine.
 
-    Range partitioning on ``(time_bucket, created_on, id)`` gives each task
-    contiguous time; the sort inside each task makes Parquet row groups narrow
-    in ``created_on`` and ``id_machine`` so readers skip by statistics.
+    Tasks take contiguous stretches of that same order, so it also holds from one
+    file of a range to the next; row groups are narrow in ``created_on`` and
+    ``id_machine``, and readers skip by their statistics.
     """
     rows = collection.select(*STORED)
-    ranged = rows.repartitionByRange(tasks, F.col("time_bucket"), F.desc("created_on"), "id") if tasks else rows
+    ranged = rows.repartitionByRange(tasks, *_newest_first(), "id") if tasks else rows
     _write(ranged, path, "error", clustered=True, ranged=not tasks)
     return read_collection(spark, path)
