@@ -30,43 +30,103 @@ CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = set("html body main article section div center table tbody tr td".split())
 ASIDE = set("head nav header footer aside form menu dialog button select".split())
-ASIDE_CLASS = re.compile(
-    r"(?i)(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|sidebar|breadcrumbs?|footer|masthead|cookies?|consent"
-    r"|notices?|alert|popup|modal|comments?|replies|disqus|share|social|related|newsletter|subscribe|login|search)(?![a-z])"
+ASIDE_WORD = (
+    "(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav(?:bar|igation)?|menu|sidebar|breadcrumbs?|footer|masthead|cookies?|consent"
+    "|notices?|alert|popup|modal|comments?|replies|disqus|share|social|related|newsletter|subscribe|login|search)"
 )
+# A whole name: "cookie-notice" and "ad-2" are asides, "has-sidebar" and "no-comments" describe what is around them.
+ASIDE_NAME = re.compile(rf"{ASIDE_WORD}(?:[-_](?:{ASIDE_WORD}|[0-9]+))*", re.I)
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+HEAD_PARTS = set("base head link meta title".split())
+TABLE_PARTS = set("table caption colgroup thead tbody tfoot tr td th".split())
+CELLS = {"table", "caption", "td", "th"}
+ENDS_PARAGRAPH = set(
+    "address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li"
+    " main menu nav ol p pre search section summary table ul".split()
+)
+# What a start tag closes by implication, and the elements that keep what is around them open.
+IMPLIED_ENDS = {
+    "li": ({"li"}, CELLS | {"ul", "ol", "menu"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, CELLS | {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th", "caption"}, {"table"})),
+    "tr": ({"tr", "td", "th", "caption", "colgroup"}, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (TABLE_PARTS - {"table"}, {"table"})),
+}
 LONGEST_GROUP = 8
 MAIN_SHARE = 0.6
 
-# An item of a wrapper: [key, checksum of a text that all pages share or None, characters, optional, items of a repeated group or None]
+# An item of a wrapper: [key, checksum of a text that all pages share or None, characters outside lists of links, optional, items of a repeated group or None]
 Item = list
 
 
-def page_parts(page: str | None) -> Iterator[tuple[str, str]]:
-    """A page without its menus, notices, forms and the like: ``("text", ...)``, ``("open", label)`` and
-    ``("close", tag)`` of containers, and ``("block", tag)`` where another block begins or ends."""
-    page, at, skipped, depth = page or "", 0, "", 0
+def _innermost(stack: list[str], tags: set[str], stops: set[str]) -> int:
+    """The place of the innermost open element among ``tags`` that no element of ``stops`` shields, or the stack's length."""
+    for at in range(len(stack) - 1, -1, -1):
+        if stack[at] in tags:
+            return at
+        if stack[at] in stops:
+            break
+    return len(stack)
+
+
+def page_parts(page: str | None, asides: bool = False) -> Iterator[tuple[str, str]]:
+    """A page without its menus, notices, forms and the like (unless ``asides``): ``("text", ...)``, ``("link", ...)``
+    for a link's text in a list, ``("open", label)`` and ``("close", tag)`` of containers, and ``("block", tag)``
+    where another block begins or ends.
+
+    Elements end as in HTML: at their end tag, with the element around them, or where another start tag implies it.
+    """
+    page, at, link = page or "", 0, False
+    stack: list[str] = []
+    opened: Counter = Counter()
+    skipped = -1  # the place in the stack of the element that is being left out
     for m in MARKUP.finditer(page):
-        if not skipped and m.start() > at:
-            yield "text", page[at : m.start()]
+        if skipped < 0 and m.start() > at:
+            yield "link" if link and opened["li"] else "text", page[at : m.start()]
         at = m.end()
-        tag = (m[3] or "").lower()
-        if not tag or tag in INLINE and not skipped:
-            continue
-        closing = bool(m[2])
-        if skipped:
-            if tag == skipped and not m[4].endswith("/"):
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
+        tag, closing = (m[3] or "").lower(), bool(m[2])
+        if not tag or tag in INLINE:
+            link = not closing if tag == "a" else link
             continue
-        names = " ".join(x.strip("\"'") for x in CLASS.findall(m[4])) if m[4] and not closing else ""
-        if not closing and (tag in ASIDE or names and tag not in ("html", "body") and ASIDE_CLASS.search(names)) and not m[4].endswith("/"):
-            skipped, depth = tag, 1
-            yield "block", tag
-        elif tag in CONTAINERS:
-            yield ("close", tag) if closing else ("open", ".".join([tag, *re.sub(r"\d+", "0", names).split()]))
+        ends = []
+        if closing:
+            if opened[tag] and tag not in ("html", "body"):
+                ends.append(({tag}, {"table"} if tag in TABLE_PARTS else CELLS | {"ul", "ol"} if tag == "li" else CELLS))
         else:
-            yield "block", tag
-    if not skipped and at < len(page):
+            if opened["head"] and tag not in HEAD_PARTS:
+                ends.append(({"head"}, set()))
+            if opened["p"] and tag in ENDS_PARAGRAPH:
+                ends.append(({"p"}, CELLS | {"button"}))
+            if tag in IMPLIED_ENDS:
+                ends.append(IMPLIED_ENDS[tag])
+        for tags, stops in ends:
+            while (place := _innermost(stack, tags, stops)) < len(stack):
+                while len(stack) > place:
+                    ended = stack.pop()
+                    opened[ended] -= 1
+                    if skipped < 0:
+                        yield "close" if ended in CONTAINERS else "block", ended
+                    elif len(stack) == skipped:
+                        skipped = -1
+                if closing:
+                    break
+        link = link and tag != "li"
+        if closing or tag in VOID:
+            if skipped < 0:
+                yield "block", tag
+            continue
+        if skipped < 0:
+            names = " ".join(x.strip("\"'") for x in CLASS.findall(m[4])).split() if m[4] else []
+            aside = tag == "head" or not asides and (tag in ASIDE or tag not in ("html", "body") and any(map(ASIDE_NAME.fullmatch, names)))
+            if aside and not m[4].endswith("/"):
+                skipped = len(stack)
+            if skipped < 0 and tag in CONTAINERS:
+                yield "open", ".".join([tag, *(re.sub(r"\d+", "0", x) for x in names)])
+            else:
+                yield "block", tag
+        stack.append(tag)
+        opened[tag] += 1
+    if skipped < 0 and at < len(page):
         yield "text", page[at:]
 
 
@@ -74,12 +134,13 @@ def page_wrapper(page: str | None) -> list[Item]:
     """The wrapper of a single page: every text is still the same on all its pages."""
     items: list[Item] = []
     for kind, value in page_parts(page):
-        if kind == "text":
+        if kind in ("text", "link"):
             value = value.strip()
+            size = len(value) if kind == "text" else 0
             if value and items and items[-1][0] == "#":
-                items[-1][1:3] = crc32(value.encode("utf-8", "replace"), items[-1][1]), items[-1][2] + len(value)
+                items[-1][1:3] = crc32(value.encode("utf-8", "replace"), items[-1][1]), items[-1][2] + size
             elif value:
-                items.append(["#", crc32(value.encode("utf-8", "replace")), len(value), False, None])
+                items.append(["#", crc32(value.encode("utf-8", "replace")), size, False, None])
         elif kind != "block" or not items or items[-1][0] != value:
             items.append([{"open": "<", "close": "/", "block": ""}[kind] + value, None, 0, False, None])
     return fold(items)
@@ -171,7 +232,8 @@ def main_region(wrapper: list[Item]) -> list[str]:
 def main_text(page: str | None, region: list[str] | None) -> str:
     """The texts inside ``region``, with character references decoded and white space made single blanks.
 
-    A page that lacks the region gives all its texts outside menus, notices and the like.
+    A page that lacks the region gives all its texts outside menus, notices and the like, and one that has
+    no text outside these gives all its texts.
     """
     region, path, inside, everything = region or [], [], [], []
     for kind, value in page_parts(page):
@@ -179,11 +241,12 @@ def main_text(page: str | None, region: list[str] | None) -> str:
             path.append(value)
         elif kind == "close" and path:
             path.pop()
-        piece = entities.unescape(value) if kind == "text" else " "
+        piece = entities.unescape(value) if kind in ("text", "link") else " "
         everything.append(piece)
         if path[: len(region)] == region:
             inside.append(piece)
-    return " ".join("".join(inside).split()) or " ".join("".join(everything).split())
+    found = " ".join("".join(inside).split()) or " ".join("".join(everything).split())
+    return found or " ".join("".join(entities.unescape(v) if k in ("text", "link") else " " for k, v in page_parts(page, asides=True)).split())
 
 
 def learn_wrappers(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -203,6 +203,24 @@ def test_main_text_of_pages(spark):
     assert (found[20], found[21], found[22]) == ("", "", "no markup at all")
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<p>a</p><img class='banner' src='x'><p>b</p><hr class=footer>c", "a b c"),
+        ("<div><p class='notice'>x<p>a</div>b", "a b"),
+        ("<ul><li class='menu'>x<ul><li>y</ul>z<li>a</ul>b", "a b"),
+        ("<table><tr><td class='ad'>x<td>a<tr class='ad'><td>x<tr><td>b</table>c", "a b c"),
+        ("<div><div class='ad'><p>x<section>y</section></div>a</div>b", "a b"),
+        ("<section><div class='cookie-notice'>x</section>a", "a"),
+        ("<div class='has-sidebar no-comments'>a</div><div class='post sidebar'>x</div>", "a"),
+        ("<html><head><title>x</title><body>a</body></html>b", "a b"),
+        ("<form><p>a</form>", "a"),
+    ],
+)
+def test_asides_end_where_their_element_ends(page, text):
+    assert web_pages.main_text(page, []) == text
+
+
 def test_byte_pairs_join_to_what_the_whole_text_gives(monkeypatch):
     coder = byte_pairs.BytePairs(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     rng = random.Random(4)
