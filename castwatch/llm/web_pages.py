@@ -2,8 +2,8 @@
 
 A wrapper is a regular expression without alternatives over a page's tags and texts. The pages of a host are
 aligned one after the other: texts that differ become slots, tags that only some pages have become
-optional, and neighbouring equal stretches become a repeated group. The part of the wrapper whose slots hold
-most text is where the host keeps its articles. Wrappers of parts of a host merge like pages do, so each
+optional, and neighbouring equal stretches become a repeated group. The smallest part of the wrapper that
+holds all slots is where the host keeps its articles. Wrappers of parts of a host merge like pages do, so each
 task sends one small wrapper for a host, however many pages it has.
 """
 
@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from os.path import commonprefix
 from zlib import crc32
 
 import pandas as pd
@@ -53,7 +54,6 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("thead", "tbody", "tfoot"), (TABLE_PARTS - {"table"}, {"table"})),
 }
 LONGEST_GROUP = 8
-MAIN_SHARE = 0.6
 
 # An item of a wrapper: [key, checksum of a text that all pages share or None, characters outside lists of links, optional, items of a repeated group or None]
 Item = list
@@ -196,37 +196,31 @@ def align(a: list[Item], b: list[Item]) -> list[Item]:
 
 
 def main_region(wrapper: list[Item]) -> list[str]:
-    """Labels of the nested containers down to the one that holds the articles.
+    """Labels of the nested containers down to the smallest one that holds all of the articles' texts.
 
-    Goes down while one container has three fifths of the characters in slots. If all pages share all
-    their texts, as a single page does, all texts count.
+    These are the texts that differ between pages or that only some pages have; lists of links aren't among
+    them. If all pages share all their texts, as a single page does, all texts count.
     """
     for shared in (False, True):
-        size: Counter = Counter()
+        found: list[list[str]] = []
         path: list[str] = []
 
-        def walk(items: list[Item]) -> None:
-            for key, checksum, n, _, body in items:
+        def walk(items: list[Item], optional: bool) -> None:
+            for key, checksum, n, missing, body in items:
                 if body:
-                    walk(body)
+                    walk(body, optional or missing)
                 elif key[0] == "<":
                     path.append(key[1:])
                 elif key[0] == "/":
                     if path:
                         path.pop()
-                elif n and (shared or checksum is None):
-                    for depth in range(len(path) + 1):
-                        size[tuple(path[:depth])] += n
+                elif n and (shared or checksum is None or optional or missing):
+                    found.append(path.copy())
 
-        walk(wrapper)
-        if size:
-            break
-    at: tuple[str, ...] = ()
-    while True:
-        below = [p for p in size if len(p) == len(at) + 1 and p[: len(at)] == at and size[p] >= MAIN_SHARE * size[at]]
-        if not below:
-            return list(at)
-        at = max(below, key=lambda p: (size[p], p))
+        walk(wrapper, False)
+        if found:
+            return commonprefix(found)
+    return []
 
 
 def main_text(page: str | None, region: list[str] | None) -> str:

@@ -203,6 +203,18 @@ def test_main_text_of_pages(spark):
     assert (found[20], found[21], found[22]) == ("", "", "no markup at all")
 
 
+def test_main_text_keeps_all_parts_of_an_article(spark):
+    def page(i):
+        menu = "".join(f"<li><a href='/{k}'>Link {i} {k}</a>" for k in range(3))
+        cells = f"<table><tr><td>Cell {i} with most of the text of this page<td>and more of it, {i}</table>"
+        return f"<html><body><div><ul>{menu}</ul></div><article><h1><a href='/'>Title {i}</a></h1><p>Intro {i}<div class='content'><p>Body {i}, much longer than the intro.{cells}</div>End {i}</article></body></html>"
+
+    rows = [(i, "http://a.example/x", page(i)) for i in range(6)]
+    found = dict(web_pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "main_text").collect())
+    for i in range(6):
+        assert found[i] == f"Title {i} Intro {i} Body {i}, much longer than the intro. Cell {i} with most of the text of this page and more of it, {i} End {i}"
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
