@@ -1,14 +1,13 @@
-"""A Katz backoff bigram model whose tables stay spread over the cluster.
+"""A Katz backoff bigram model of all words, whose tables stay spread over the cluster.
 
-Words are known by a 64-bit hash. The most frequent words are classes of their own and all others share
-class 0, inside which a word has its smoothed share. Pairs of classes get Good-Turing discounted
-probabilities; what the discount frees goes to unseen pairs in proportion to the lower order, through a
-backoff weight that makes every history's probabilities sum to one.
+Words are known by a 64-bit hash, and every word has a history of its own. Pairs of words get Good-Turing
+discounted probabilities; what the discount frees goes to unseen pairs in proportion to the smoothed word
+counts, through a backoff weight that makes every history's probabilities sum to one.
 
-Counts travel and are stored as packed arrays, one row for each bucket of keys. Texts are scored where the
-tables are: each token's key goes to its bucket, and only sums come back. Each task merges equal keys
-before it sends counts, and what is too frequent for one bucket is scored in place from small tables whose
-size is bounded.
+Counts travel and are stored as packed arrays, one row for each bucket of keys. A rare word's pairs lie in
+the bucket of its own count and backoff weight; a frequent word's pairs are spread over all buckets, and its
+count and weight are known to every task. Texts are scored where the tables are: each token's key goes to its
+bucket, and only sums come back.
 """
 
 from __future__ import annotations
@@ -27,64 +26,126 @@ from castwatch.llm.common import WordHashes, held_out, stored
 END = np.uint64(0xEF46DB3751D8E999)  # the hash of no bytes, which no word has
 SMOOTHING = 0.1
 DISCOUNTED = 5
+PORTION_TOKENS = 1 << 20
 BLOCKS = "bucket int, keys binary, counts binary"
+PAIRS = "bucket int, keys binary, after binary, counts binary"
 
 
-def _blocks(keys: np.ndarray, other: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, bytes]]:
-    """Deal keys, each with its entry of ``other``, out to buckets by a hash."""
-    bucket = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
+# One for each process: a task's own would outlive it in a reused worker and fill its memory.
+_hashes = WordHashes()
+
+
+def tokens_of(text: str | None) -> np.ndarray:
+    """Hashes of a text's words and its end."""
+    return np.append(_hashes.of(text), END)
+
+
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return ((keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
+
+
+def _blocks(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """Deal the entries of all columns out to their buckets."""
     order = np.argsort(bucket, kind="stable")
-    keys, other, bucket = keys[order], other[order], bucket[order]
+    bucket, columns = bucket[order], [c[order] for c in columns]
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    for a, b in zip(starts, np.append(starts[1:], len(keys))):
-        yield int(bucket[a]), keys[a:b].tobytes(), other[a:b].tobytes()
+    for a, b in zip(starts, np.append(starts[1:], len(bucket))):
+        yield int(bucket[a]), *(c[a:b].tobytes() for c in columns)
+
+
+def _joined(blocks: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks), kind)
+
+
+def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """64-bit hashes of pairs of words."""
+    mixed = before * np.uint64(0x9E3779B97F4A7C15) ^ after
+    return (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """All rows with the tokens of their texts, about a million tokens at a time, which bounds a task's memory."""
+    for batch in batches:
+        found, first, tokens = [], 0, 0
+        for end, text in enumerate(batch["text"], 1):
+            found.append(tokens_of(text))
+            tokens += len(found[-1])
+            if tokens >= PORTION_TOKENS or end == len(batch):
+                yield batch.iloc[first:end], found
+                found, first, tokens = [], end, 0
 
 
-def _count(docs: DataFrame, keys_of, key_type: type, buckets: int) -> DataFrame:
-    """Count the keys that ``keys_of`` finds in texts: a stored table with one row for each bucket."""
+def _count_words(docs: DataFrame, buckets: int) -> DataFrame:
+    """Count all tokens: a stored table with one row for each bucket."""
 
     def in_task(batches):
-        for batch in batches:
-            found = [keys_of(t) for t in batch["text"]]
-            keys, counts = np.unique(np.concatenate(found), return_counts=True) if found else ([], [])
-            if len(keys):
-                yield pd.DataFrame(_blocks(keys, counts.astype(np.int64), buckets), columns=["bucket", "keys", "counts"])
+        for _, found in _portions(batches):
+            keys, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield pd.DataFrame(_blocks(_bucket(keys, buckets), keys, counts.astype(np.int64)), columns=["bucket", "keys", "counts"])
 
     def merged(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys, place = np.unique(np.frombuffer(b"".join(rows["keys"]), key_type), return_inverse=True)
-        counts = np.bincount(place, np.frombuffer(b"".join(rows["counts"]), np.int64)).astype(np.int64)
+        keys, place = np.unique(_joined(rows["keys"], np.uint64), return_inverse=True)
+        counts = np.bincount(place, _joined(rows["counts"], np.int64)).astype(np.int64)
         return pd.DataFrame({"bucket": [key[0]], "keys": [keys.tobytes()], "counts": [counts.tobytes()]})
 
-    return stored(docs.select("text").mapInPandas(in_task, BLOCKS).groupBy("bucket").applyInPandas(merged, BLOCKS), "ngrams")
+    return stored(docs.select("text").mapInPandas(in_task, BLOCKS).groupBy("bucket").applyInPandas(merged, BLOCKS), "words")
+
+
+def _distinct_pairs(before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair once with the sum of its counts, in the order of the first words."""
+    keys = pair_keys(before, after)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    first, counts = order[starts], np.add.reduceat(counts[order], starts)
+    by_word = np.argsort(before[first])
+    return before[first][by_word], after[first][by_word], counts[by_word]
+
+
+def _count_pairs(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFrame:
+    """Count all pairs of neighbouring tokens: a stored table with one row for each bucket."""
+
+    def in_task(batches):
+        for _, found in _portions(batches):
+            after, before = np.concatenate(found), np.concatenate([np.roll(f, 1) for f in found])
+            before, after, counts = _distinct_pairs(before, after, np.ones(len(after), np.int64))
+            yield pd.DataFrame(_blocks(frequent.bucket_of_pairs(before, after, buckets), before, after, counts), columns=["bucket", "keys", "after", "counts"])
+
+    def merged(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        found = _distinct_pairs(_joined(rows["keys"], np.uint64), _joined(rows["after"], np.uint64), _joined(rows["counts"], np.int64))
+        return pd.DataFrame([(key[0], *(f.tobytes() for f in found))], columns=["bucket", "keys", "after", "counts"])
+
+    return stored(docs.select("text").mapInPandas(in_task, PAIRS).groupBy("bucket").applyInPandas(merged, PAIRS), "pairs")
 
 
-def _summed(table: DataFrame, summary, schema: str, by: str, key_type: type) -> dict[int, tuple]:
+def _summed(table: DataFrame, summary, schema: str, by: str) -> dict[int, tuple]:
     """Sum ``summary`` of each bucket (a frame whose first column is ``by``) over all buckets."""
 
     def each(batches):
         for batch in batches:
             for k, c in zip(batch["keys"], batch["counts"]):
-                yield summary(np.frombuffer(k, key_type), np.frombuffer(c, np.int64))
+                yield summary(np.frombuffer(k, np.uint64), np.frombuffer(c, np.int64))
 
     rows = table.mapInPandas(each, schema)
     sums = [F.sum(c).alias(c) for c in rows.columns if c != by]
     return {r[0]: tuple(r[1:]) for r in rows.groupBy(by).agg(*sums).collect()}
 
 
-def _at_least(table: DataFrame, least: int, key_type: type) -> tuple[np.ndarray, np.ndarray]:
-    """The keys with a count of at least ``least``, sorted, and their counts. The caller bounds how many there are."""
+def _at_least(table: DataFrame, least: int, value: str = "counts", value_type: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """The keys (of words, or of pairs) with a count of at least ``least``, sorted, and their values. The caller bounds how many there are."""
+    of_pairs = "after" in table.columns
 
     def chosen(batches):
         for batch in batches:
-            for k, c in zip(batch["keys"], batch["counts"]):
-                counts = np.frombuffer(c, np.int64)
-                m = counts >= least
-                yield pd.DataFrame({"keys": [np.frombuffer(k, key_type)[m].tobytes()], "counts": [counts[m].tobytes()]})
-
-    rows = table.mapInPandas(chosen, "keys binary, counts binary").collect()
-    keys, counts = (np.frombuffer(b"".join(bytes(r[i]) for r in rows), t) for i, t in ((0, key_type), (1, np.int64)))
+            for k, a, c, v in zip(batch["keys"], batch["after" if of_pairs else "keys"], batch["counts"], batch[value]):
+                m = np.frombuffer(c, np.int64) >= least
+                keys = np.frombuffer(k, np.uint64)[m]
+                keys = pair_keys(keys, np.frombuffer(a, np.uint64)[m]) if of_pairs else keys
+                yield pd.DataFrame({"keys": [keys.tobytes()], "found": [np.frombuffer(v, value_type)[m].tobytes()]})
+
+    rows = table.mapInPandas(chosen, "keys binary, found binary").collect()
+    keys, values = (np.frombuffer(b"".join(bytes(r[i]) for r in rows), t) for i, t in ((0, np.uint64), (1, value_type)))
     order = np.argsort(keys)
-    return keys[order], counts[order]
+    return keys[order], values[order]
 
 
 def _look_up(keys: np.ndarray, table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -96,35 +157,26 @@ def _look_up(keys: np.ndarray, table: np.ndarray, values: np.ndarray) -> np.ndar
 
 
 @dataclass
-class Classes:
-    """The frequent words: class i + 1 has the i-th hash; class 0 holds all other words."""
+class Frequent:
+    """What every task knows: the corpus' size, and the frequent words with their counts and backoff weights."""
 
     hashes: np.ndarray
     counts: np.ndarray
     tokens: int
     distinct: int
+    least: int = 1
+    weights: np.ndarray | None = None
 
-    def __post_init__(self):
-        self.rare_tokens, self.rare_distinct = self.tokens - int(self.counts.sum()), self.distinct - len(self.hashes)
-        # Class 0 also stands for words that training never saw.
-        share = np.concatenate([[self.rare_tokens + SMOOTHING], self.counts])
-        self.lower = np.log10(share / share.sum())
-        self.numbers = np.arange(1, len(self.hashes) + 1)
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        return _look_up(hashes, self.hashes, self.numbers)
+    def count(self, hashes: np.ndarray) -> np.ndarray:
+        """Counts of frequent words; 0 for all others."""
+        return _look_up(hashes, self.hashes, self.counts)
 
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + SMOOTHING) / (self.tokens + SMOOTHING * (self.distinct + 1)))
+    def share(self, counts: np.ndarray) -> np.ndarray:
+        """Smoothed probabilities of words by their counts. All words together, with one that was never seen, have 1."""
+        return (counts + SMOOTHING) / (self.tokens + SMOOTHING * (self.distinct + 1))
 
-    def inside_rare(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + SMOOTHING) / (self.rare_tokens + SMOOTHING * (self.rare_distinct + 1)))
-
-
-def pair_keys(classes: np.ndarray) -> np.ndarray:
-    """A key for each token and the one before it; the last token, the text's end, also stands before the first."""
-    before = np.concatenate([classes[-1:], classes[:-1]])
-    return (before * 65536 + classes).astype(np.uint32)
+    def bucket_of_pairs(self, before: np.ndarray, after: np.ndarray, buckets: int) -> np.ndarray:
+        return _bucket(np.where(self.count(before) > 0, pair_keys(before, after), before), buckets)
 
 
 def discounts(seen: dict[int, int]) -> np.ndarray:
@@ -141,143 +193,174 @@ def discounts(seen: dict[int, int]) -> np.ndarray:
     return np.array(out)
 
 
-@dataclass
-class Backoff:
-    """What scoring a pair needs besides its count: discounts, and for each history its scale and backoff weight, as logarithms."""
-
-    discount: np.ndarray
-    scale: np.ndarray
-    weight: np.ndarray
-    lower: np.ndarray
-
-    def log_probability(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Recursive evaluation: the discounted probability of a seen pair, else the history's weight times the lower order."""
-        history, word = pairs >> 16, pairs & 65535
-        kept = counts * np.where(counts <= DISCOUNTED, self.discount[np.minimum(counts, DISCOUNTED)], 1.0)
-        return np.where(counts > 0, np.log10(np.maximum(kept, 1e-300)) + self.scale[history], self.weight[history] + self.lower[word])
+def kept(counts: np.ndarray, discount: np.ndarray) -> np.ndarray:
+    """Discounted counts."""
+    return counts * np.where(counts <= DISCOUNTED, discount[np.minimum(counts, DISCOUNTED)], 1.0)
 
 
-def fit_backoff(pairs: DataFrame, classes: Classes) -> Backoff:
-    """Discounts and exactly normalised backoff weights from the table of pair counts.
+def _weigh_histories(pairs: DataFrame, words: DataFrame, frequent: Frequent, discount: np.ndarray, buckets: int) -> DataFrame:
+    """The table of word counts with each word's backoff weight, as a logarithm.
 
-    Each history counts one more than it was seen, so that some probability is always left for unseen
-    pairs; if there are none, its seen pairs share all of it.
+    Each history counts one more than it was seen, so that some probability is always left for unseen pairs.
     """
+    schema, columns = "kind string, bucket int, keys binary, counts binary, more binary", ["kind", "bucket", "keys", "counts", "more"]
 
-    def frequencies(_, counts):
-        r, n = np.unique(counts[counts <= DISCOUNTED + 1], return_counts=True)
-        return pd.DataFrame({"count": r, "pairs": n})
-
-    discount = discounts({r: n for r, (n,) in _summed(pairs, frequencies, "count long, pairs long", "count", np.uint32).items()})
-    share = 10**classes.lower
+    def sums(before, own, lower):
+        """For each history, what its seen pairs keep and what the word counts alone would give them."""
+        words_, place = np.unique(before, return_inverse=True)
+        return [("sums", *b) for b in _blocks(_bucket(words_, buckets), words_, np.bincount(place, own), np.bincount(place, lower))]
 
-    def histories(keys, counts):
-        history, place = np.unique(keys >> 16, return_inverse=True)
-        kept = counts * np.where(counts <= DISCOUNTED, discount[np.minimum(counts, DISCOUNTED)], 1.0)
-        return pd.DataFrame({"history": history.astype(np.int64), "n": np.bincount(place, counts), "kept": np.bincount(place, kept), "lower": np.bincount(place, share[keys & 65535])})
-
-    found = _summed(pairs, histories, "history long, n double, kept double, lower double", "history", np.uint32)
-    scale, weight = np.zeros(len(share)), np.zeros(len(share))
-    for history, (n, kept, lower) in found.items():
-        unseen = 1 - lower
-        scale[history] = -np.log10(n + 1 if unseen > 1e-9 else kept)
-        weight[history] = np.log10((1 - kept / (n + 1)) / max(unseen, 1e-9))
-    return Backoff(discount, scale, weight, classes.lower)
-
-
-def _frequent_words(words: DataFrame, tokens: int, distinct: int, most: int) -> Classes:
-    """The classes: all words above the lowest count that at most ``most`` words reach."""
+    def send(batches):
+        for batch in batches:
+            for k, a, c in zip(batch["keys"], batch["after"], batch["counts"]):
+                before, after = np.frombuffer(k, np.uint64), np.frombuffer(a, np.uint64)
+                known = frequent.count(after)
+                rare = known == 0
+                out = sums(before, kept(np.frombuffer(c, np.int64), discount), np.where(rare, 0, frequent.share(known)))
+                out += [("rare", *b, b"") for b in _blocks(_bucket(after[rare], buckets), after[rare], before[rare])]
+                yield pd.DataFrame(out, columns=columns)
+
+    def add_rare(rows: pd.DataFrame) -> pd.DataFrame:
+        table, rare = rows[rows["kind"] == "words"], rows[rows["kind"] == "rare"]
+        counts = _look_up(_joined(rare["keys"], np.uint64), _joined(table["keys"], np.uint64), _joined(table["counts"], np.int64))
+        before = _joined(rare["counts"], np.uint64)
+        return pd.concat([rows[rows["kind"] != "rare"], pd.DataFrame(sums(before, np.zeros(len(before)), frequent.share(counts)), columns=columns)])
+
+    def weigh(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        table, found = rows[rows["kind"] == "words"], rows[rows["kind"] == "sums"]
+        words_, counts = _joined(table["keys"], np.uint64), _joined(table["counts"], np.int64)
+        place = np.searchsorted(words_, _joined(found["keys"], np.uint64))
+        own, lower = (np.bincount(place, _joined(found[c], np.float64), len(words_)) for c in ("counts", "more"))
+        weights = np.log10((1 - own / (counts + 1)) / np.maximum(1 - lower, frequent.share(0)))
+        return pd.DataFrame({"bucket": [key[0]], "keys": [words_.tobytes()], "counts": [counts.tobytes()], "weights": [weights.tobytes()]})
+
+    sent = pairs.mapInPandas(send, schema).union(words.select(F.lit("words"), "bucket", "keys", "counts", F.lit(b"")))
+    return stored(sent.groupBy("bucket").applyInPandas(add_rare, schema).groupBy("bucket").applyInPandas(weigh, BLOCKS + ", weights binary"), "histories")
+
+
+def _frequent_words(words: DataFrame, tokens: int, distinct: int, most: int) -> Frequent:
+    """All words above the lowest count that at most ``most`` words reach."""
 
     def sizes(_, counts):
         c, n = np.unique(np.minimum(counts, max(1, tokens // most) + 1), return_counts=True)
         return pd.DataFrame({"count": c, "words": n})
 
     # No more than `most` words can have more than this share of all tokens, so higher counts need no telling apart.
-    by_count = _summed(words, sizes, "count long, words long", "count", np.uint64)
+    by_count = _summed(words, sizes, "count long, words long", "count")
     total, least = 0, max(by_count, default=1)
     for count in sorted(by_count, reverse=True):
         total += by_count[count][0]
         if total > most:
             break
         least = count
-    return Classes(*_at_least(words, least, np.uint64), tokens, distinct)
+    return Frequent(*_at_least(words, least), tokens, distinct, least)
 
 
-def score(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int = 10, vocabulary: int = 65_000) -> DataFrame:
+def score(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int = 10, shared_words: int = 65_000) -> DataFrame:
     """Learn from all texts outside fold 0 and score all texts.
 
-    A text's tokens are its words (A-Z in lower case) and one end. Returns ``key``, ``held_out``,
-    ``n_tokens``, ``n_known`` (tokens that training has), ``train_tokens``, ``base_score`` (log10 probability
-    by smoothed word counts) and ``score`` (by the backoff model). ``vocabulary`` (at most 65,535) is the
-    number of words with histories of their own. A null or empty text is an end alone; without any row to
-    learn from, all tokens are equally unknown.
+    A text's tokens are its words (A-Z in lower case) and one end, which also stands before the first word.
+    Returns ``key``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that training has), ``train_tokens``,
+    ``base_score`` (log10 probability by smoothed word counts) and ``score`` (by the backoff model). A null or
+    empty text is an end alone; without any row to learn from, all tokens are equally unknown.
+    ``shared_words`` is how many of the most frequent words every task knows; it doesn't change the results.
     """
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).cast("long").alias("key"), held_out(key, folds).alias("held_out"), F.col(text).alias("text"))
     training = rows.filter(~F.col("held_out"))
-    hashes = WordHashes()
+    words = _count_words(training, buckets)
+    totals = _summed(words, lambda k, c: pd.DataFrame({"all": [0], "tokens": [c.sum()], "distinct": [len(c)]}), "all int, tokens long, distinct long", "all")
+    tokens, distinct = totals.get(0, (0, 0))
+    frequent = _frequent_words(words, tokens, distinct, shared_words)
+    pairs = _count_pairs(training, frequent, buckets)
 
-    def tokens_of(t):
-        return np.append(hashes.of(t), END)
+    def frequencies(_, counts):
+        r, n = np.unique(counts[counts <= DISCOUNTED + 1], return_counts=True)
+        return pd.DataFrame({"count": r, "pairs": n})
+
+    discount = discounts({r: n for r, (n,) in _summed(pairs, frequencies, "count long, pairs long", "count").items()})
+    histories = _weigh_histories(pairs, words, frequent, discount, buckets)
+    frequent.weights = _at_least(histories, frequent.least, "weights", np.float64)[1]
 
-    words = _count(training, tokens_of, np.uint64, buckets)
-    totals = _summed(words, lambda k, c: pd.DataFrame({"all": [0], "tokens": [c.sum()], "distinct": [len(c)]}), "all int, tokens long, distinct long", "all", np.uint64)
-    tokens, distinct = totals.get(0, (0, 0))
-    classes = _frequent_words(words, tokens, distinct, vocabulary)
-    pairs = _count(training, lambda t: pair_keys(classes.of(tokens_of(t))), np.uint32, buckets)
-    backoff = fit_backoff(pairs, classes)
     # At most 2^18 pairs can be this frequent.
-    hot_pairs, hot_counts = _at_least(pairs, max(2, tokens >> 18), np.uint32)
+    hot_pairs, hot_counts = _at_least(pairs, max(2, tokens >> 18))
 
-    schema = "kind string, bucket int, chunk long, ids array<long>, held array<boolean>, keys binary, counts binary"
-    columns = ["kind", "bucket", "chunk", "ids", "held", "keys", "counts"]
+    schema = "kind string, bucket int, chunk long, ids array<long>, held array<boolean>, keys binary, after binary, counts binary, weights binary"
+    columns = ["kind", "bucket", "chunk", "ids", "held", "keys", "after", "counts", "weights"]
 
     def send(batches):
-        """Score what the small tables hold; send the rest, with each token's document, to the buckets."""
+        """Score what every task knows; send the rest, with each token's document, to the buckets."""
         part = TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
+        for number, (batch, found) in enumerate(_portions(batches)):
             chunk = (part << 32) + number
-            found = [tokens_of(t) for t in batch["text"]]
             lengths = np.array([len(f) for f in found])
             doc = np.repeat(np.arange(len(found), dtype=np.uint32), lengths)
-            hashed = np.concatenate(found)
-            known = classes.of(hashed)
-            pair = np.concatenate([pair_keys(c) for c in np.split(known, np.cumsum(lengths)[:-1])])
-            counts = _look_up(pair, hot_pairs, hot_counts)
-            frequent, hot = known > 0, counts > 0
-            own = np.concatenate([[0], classes.counts])[known]
+            after, before = np.concatenate(found), np.concatenate([np.roll(f, 1) for f in found])
+            pair, own, history = pair_keys(before, after), frequent.count(after), frequent.count(before)
+            counts = np.where(history > 0, _look_up(pair, hot_pairs, hot_counts), 0)
+            known, hot = own > 0, counts > 0
+            # Training has every pair of its own texts, so behind a frequent word only the pair's count is missing.
+            seen = ~hot & (history > 0) & ~np.repeat(batch["held_out"].to_numpy(bool), lengths)
+            scored = hot | seen
+            logs = np.log10(np.where(hot, kept(counts, discount), 1)[scored]) - np.log10(history[scored] + 1)
             sums = np.stack([
                 lengths,
-                np.bincount(doc[frequent], minlength=len(found)),
-                np.bincount(doc[frequent], classes.base(own[frequent]), len(found)),
-                np.bincount(doc[hot], backoff.log_probability(pair[hot].astype(np.int64), counts[hot]), len(found)),
+                np.bincount(doc[known], minlength=len(found)),
+                np.bincount(doc[known], np.log10(frequent.share(own[known])), len(found)),
+                np.bincount(doc[scored], logs, len(found)),
             ])
             ids = [None if pd.isna(k) else int(k) for k in batch["key"]]
-            out = [("docs", chunk % buckets, chunk, ids, batch["held_out"].tolist(), sums.tobytes(), b"")]
-            for kind, keys, m in (("words", hashed, ~frequent), ("pairs", pair, ~hot)):
-                out += [(kind, b, chunk, None, None, k, d) for b, k, d in _blocks(keys[m], doc[m], buckets)]
+            out = [("docs", chunk % buckets, chunk, ids, batch["held_out"].tolist(), sums.tobytes(), None, None, None)]
+            rare, other = ~known, ~scored
+            out += [("words", b, chunk, None, None, k, None, d, None) for b, k, d in _blocks(_bucket(after[rare], buckets), after[rare], doc[rare])]
+            out += [("seen", b, chunk, None, None, k, None, d, None) for b, k, d in _blocks(_bucket(pair[seen], buckets), pair[seen], doc[seen])]
+            place = frequent.bucket_of_pairs(before[other], after[other], buckets)
+            out += [("pairs", b, chunk, None, None, k, a, d, None) for b, k, a, d in _blocks(place, before[other], after[other], doc[other])]
             yield pd.DataFrame(out, columns=columns)
 
-    def resolve(rows: pd.DataFrame) -> pd.DataFrame:
-        """Look a bucket's tokens up in its part of the tables and sum them for each document."""
-        out = [rows[rows["kind"] == "docs"]]
-        for kind, key_type in (("words", np.uint64), ("pairs", np.uint32)):
-            table = rows[rows["kind"] == kind + " table"]
-            held, held_counts = (np.frombuffer(b"".join(table[c]), t) for c, t in (("keys", key_type), ("counts", np.int64)))
-            sums = []
-            for chunk, k, d in rows.loc[rows["kind"] == kind, ["chunk", "keys", "counts"]].itertuples(index=False):
-                docs_, place = np.unique(np.frombuffer(d, np.uint32), return_inverse=True)
-                keys = np.frombuffer(k, key_type)
-                counts = _look_up(keys, held, held_counts)
-                if kind == "words":
-                    parts = [np.bincount(place, counts > 0), np.bincount(place, classes.base(counts)), np.bincount(place, classes.inside_rare(counts))]
-                else:
-                    nothing = np.zeros(len(docs_))
-                    parts = [nothing, nothing, np.bincount(place, backoff.log_probability(keys.astype(np.int64), counts))]
-                sums.append(("sums", 0, chunk, None, None, docs_.tobytes(), np.stack(parts).tobytes()))
-            out.append(pd.DataFrame(sums, columns=columns))
-        return pd.concat([o for o in out if len(o)] or out[:1])
+    def summed(chunk: int, doc: np.ndarray, *values: np.ndarray) -> tuple:
+        """A document's tokens known, its base score and its score, as far as these values go."""
+        docs_, place = np.unique(doc, return_inverse=True)
+        return ("sums", chunk % buckets, chunk, None, None, docs_.tobytes(), None, np.stack([np.bincount(place, v) for v in values]).tobytes(), None)
+
+    def resolve_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+        """Look a bucket's pairs up. The rare words of unseen pairs go on to their own buckets."""
+        table, own = rows[rows["kind"] == "pair table"], rows[rows["kind"] == "word table"]
+        held = pair_keys(_joined(table["keys"], np.uint64), _joined(table["after"], np.uint64))
+        order = np.argsort(held)
+        held, held_counts = held[order], _joined(table["counts"], np.int64)[order]
+        words_, word_counts, weights = (_joined(own[c], t) for c, t in (("keys", np.uint64), ("counts", np.int64), ("weights", np.float64)))
+        out = []
+        for kind, chunk, k, a, d in rows.loc[rows["kind"].isin(["seen", "pairs"]), ["kind", "chunk", "keys", "after", "counts"]].itertuples(index=False):
+            keys, doc = np.frombuffer(k, np.uint64), np.frombuffer(d, np.uint32)
+            nothing = np.zeros(len(doc))
+            if kind == "seen":
+                out.append(summed(chunk, doc, nothing, nothing, np.log10(kept(_look_up(keys, held, held_counts), discount))))
+                continue
+            after = np.frombuffer(a, np.uint64)
+            counts = _look_up(pair_keys(keys, after), held, held_counts)
+            history = frequent.count(keys)
+            shared = history > 0
+            history = np.where(shared, history, _look_up(keys, words_, word_counts))
+            weight = np.where(shared, _look_up(keys, frequent.hashes, frequent.weights), _look_up(keys, words_, weights))
+            lower = frequent.count(after)
+            unseen, rare = counts == 0, (counts == 0) & (lower == 0)
+            backed_off = weight + np.where(rare, 0, np.log10(frequent.share(lower)))
+            out.append(summed(chunk, doc, nothing, nothing, np.where(unseen, backed_off, np.log10(np.where(unseen, 1, kept(counts, discount))) - np.log10(history + 1))))
+            out += [("lower", b, chunk, None, None, w, None, i, None) for b, w, i in _blocks(_bucket(after[rare], buckets), after[rare], doc[rare])]
+        return pd.concat([rows[rows["kind"].isin(["docs", "words", "word table"])], pd.DataFrame(out, columns=columns)])
+
+    def resolve_words(rows: pd.DataFrame) -> pd.DataFrame:
+        """Look a bucket's rare words up."""
+        table = rows[rows["kind"] == "word table"]
+        held, held_counts = _joined(table["keys"], np.uint64), _joined(table["counts"], np.int64)
+        out = []
+        for kind, chunk, k, d in rows.loc[rows["kind"].isin(["words", "lower"]), ["kind", "chunk", "keys", "counts"]].itertuples(index=False):
+            counts = _look_up(np.frombuffer(k, np.uint64), held, held_counts)
+            logs, nothing = np.log10(frequent.share(counts)), np.zeros(len(counts))
+            out.append(summed(chunk, np.frombuffer(d, np.uint32), *((counts > 0, logs, nothing) if kind == "words" else (nothing, nothing, logs))))
+        return pd.concat([rows[rows["kind"].isin(["docs", "sums"])], pd.DataFrame(out, columns=columns)])
 
     def assemble(rows: pd.DataFrame) -> pd.DataFrame:
         """Add a chunk's sums up into one row for each document."""
@@ -289,10 +372,10 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int =
         return pd.DataFrame({"key": pd.array([None if pd.isna(i) else int(i) for i in head["ids"]], "Int64"), "held_out": head["held"], "n_tokens": total[0].astype(np.int64), "n_known": total[1].astype(np.int64),
                              "train_tokens": tokens, "base_score": total[2], "score": total[3]})
 
-    sent = rows.mapInPandas(send, schema)
-    for kind, table in (("words", words), ("pairs", pairs)):
-        sent = sent.union(table.select(F.lit(kind + " table"), "bucket", F.lit(None).cast("long"), F.lit(None), F.lit(None), "keys", "counts"))
-    scored = sent.groupBy("bucket").applyInPandas(resolve, schema).groupBy("chunk").applyInPandas(
+    sent, none = rows.mapInPandas(send, schema), F.lit(None)
+    sent = sent.union(pairs.select(F.lit("pair table"), "bucket", none.cast("long"), none, none, "keys", "after", "counts", none))
+    sent = sent.union(histories.select(F.lit("word table"), "bucket", none.cast("long"), none, none, "keys", none, "counts", "weights"))
+    scored = sent.groupBy("bucket").applyInPandas(resolve_pairs, schema).groupBy("bucket").applyInPandas(resolve_words, schema).groupBy("chunk").applyInPandas(
         assemble, "key long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     return scored.withColumnRenamed("key", key)

@@ -139,23 +139,39 @@ def test_language_model_scores(docs, none):
     total = sum(counts.values())
     base = [sum(np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in t) for t in tokens]
     want = sorted((len(t), sum(w in counts for w in t), round(b, 4)) for t, b in zip(tokens, base))
-    found = language_model.score(docs, vocabulary=50).toPandas()
+    found = language_model.score(docs, shared_words=50).toPandas()
     assert np.allclose(sorted(zip(found["n_tokens"], found["n_known"], found["base_score"].round(4))), want)
     assert set(found["train_tokens"]) == {total} and found["held_out"].sum() == sum(held)
     assert found["score"].sum() > found["base_score"].sum() and np.isfinite(found["score"]).all()
     assert language_model.score(none).count() == 0
 
 
-def test_backoff_probabilities_sum_to_one(spark):
-    classes = language_model.Classes(np.arange(1, 4, dtype=np.uint64), np.array([50, 30, 10]), 100, 13)
-    seen = {(1, 1): 9, (1, 2): 1, (1, 0): 2, (2, 1): 3, (0, 0): 1, (0, 1): 2, (0, 2): 1, (0, 3): 7}
-    keys = np.array([h * 65536 + w for h, w in seen], np.uint32)
-    table = spark.createDataFrame([(0, bytearray(keys.tobytes()), bytearray(np.array(list(seen.values()), np.int64).tobytes()))], language_model.BLOCKS)
-    backoff = language_model.fit_backoff(table, classes)
-    for h in range(4):
-        pairs = np.array([h * 65536 + w for w in range(4)])
-        p = 10 ** backoff.log_probability(pairs, np.array([seen.get((h, w), 0) for w in range(4)]))
-        assert p.sum() == pytest.approx(1)
+@pytest.mark.parametrize("shared_words", [1, 20, 65_000])
+def test_every_word_has_a_history_of_its_own(docs, shared_words):
+    """Scores equal those of a plain model without any classes, whose probabilities sum to one after every word."""
+    rows = docs.toPandas()
+    held = [k == k and zlib.crc32(str(int(k)).encode()) % 10 == 0 for k in rows["doc_id"]]
+    tokens = [[*plain_words(t), None] for t in rows["text"]]
+    learned = [t for t, h in zip(tokens, held) if not h]
+    words, pairs = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip([None, *t], t))
+    discount = language_model.discounts(Counter(pairs.values()))
+    follow = {}
+    for (a, b), n in pairs.items():
+        follow.setdefault(a, {})[b] = n * (discount[n] if n <= 5 else 1) / (words[a] + 1)
+
+    def lower(w):
+        return (words[w] + 0.1) / (words.total() + 0.1 * (len(words) + 1))
+
+    weight = {a: (1 - sum(f.values())) / (1 - sum(map(lower, f))) for a, f in follow.items()}
+
+    def probability(a, b):
+        return follow.get(a, {}).get(b) or weight.get(a, 1) * lower(b)
+
+    for a in [None, b"the", b"w17", b"never seen"]:
+        assert sum(probability(a, b) for b in [*words, b"never seen"]) == pytest.approx(1)
+    want = sorted((len(t), sum(np.log10(probability(a, b)) for a, b in zip([None, *t], t))) for t in tokens)
+    found = language_model.score(docs, shared_words=shared_words).toPandas()
+    assert np.allclose(sorted(zip(found["n_tokens"], found["score"])), want)
 
 
 def test_shards_hold_equal_counts_and_the_same_mixture(docs, none):
