@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castwatch.llm import byte_pairs, decontamination, language_model, lines, quality, shards, simhash, token_files, toxicity, web_pages
+from castwatch.llm import byte_pairs, decontamination, exact_duplicates, language_model, lines, quality, shards, simhash, token_files, toxicity, web_pages
 from castwatch.llm.common import held_out
 
 QUALITY_FOLDS = TOXICITY_FOLDS = 5
@@ -105,3 +105,10 @@ def packed_token_files(spark: SparkSession, folder: str, tokenizers: str | None
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the item and where it lies; clean documents have no row."""
     return decontamination.find_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop("row")
+
+
+def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the one that stays of all whose texts equal its own, apart from the case of A-Z."""
+    docs = table(spark, folder, "documents").withColumn("text_sha256", F.sha2(exact_duplicates.normalised("text"), 256))
+    found = exact_duplicates.exact_duplicates(docs, carry=("text_sha256",))
+    return found.select("doc_id", F.col("keep").alias("keep_id"), "group_size", "kept", "text_sha256")
