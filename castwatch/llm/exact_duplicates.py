@@ -65,8 +65,13 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", c
     groups = each.filter("__whole is not null").groupBy("__start", "__whole").agg(
         F.count("*").alias("__size"), F.max(F.struct("__key", "__row")).alias("__stays")
     ).filter("__size > 1")
-    # Rows without a whole hash match nothing; their beginnings spread them over the tasks.
-    joined = each.join(groups, ["__start", "__whole"], "left")
+    # At most a thousand groups hold a thousandth of all rows each. These are broadcast, as one task can't take their rows.
+    large = F.col("__size") * 1000 >= each.count()
+    hot = groups.filter(large).select("__start", "__whole", F.struct("__size", "__stays").alias("__hot"))
+    rest = groups.filter(~large).select("__start", "__whole", F.struct("__size", "__stays").alias("__rest"))
+    # Rows that need no partner any more, and those without a whole hash, are spread by their own number or beginning.
+    found = each.join(F.broadcast(hot), ["__start", "__whole"], "left").withColumn("__start", F.when(F.col("__hot").isNull(), F.col("__start")).otherwise(F.col("__row")))
+    joined = found.join(rest, ["__start", "__whole"], "left").withColumn("__group", F.coalesce("__hot", "__rest")).select("*", "__group.*")
     alone = F.col("__size").isNull()
     return joined.select(
         F.col("__key").alias(key), *[F.col(f"__carried_{c}").alias(c) for c in carry],
