@@ -28,17 +28,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _listed(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _only(listed: Column, text: Column) -> Column:
+    whole = ~F.contains(text, F.lit("]")) | F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNotNull()
+    alone = F.variant_get(listed, "$[1]", "variant").isNull() & whole
+    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
+
+
 def parse(doc: Column | str) -> Column:
     """Parse JSON text to VARIANT; NULL when the text is not exactly one valid JSON value.
 
-    Spark's parser stops at the end of the first value. Text after it would be
-    lost silently, so the document is parsed inside an object and also inside
-    an array: whatever follows the value breaks at least one of them.
+    Spark's parser stops at the end of the first value and would lose text after it silently. So the document
+    is parsed inside an array, which must have one element. Only a document that holds a ``]`` could close that
+    array itself; it is parsed a second time, inside an object.
     """
     text = _col(doc)
-    inside_object = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
-    inside_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(inside_array.isNotNull(), F.variant_get(inside_object, "$.d", "variant"))
+    return _only(_listed(text), text)
 
 
 # Name of the parsed-document column added by :func:`with_parsed`.
@@ -46,17 +54,17 @@ PARSED = "_parsed"
 
 
 def with_parsed(df, doc: str = "json_document", name: str = PARSED):
-    """``df`` plus the document parsed once into VARIANT column ``name``.
+    """``df`` plus the document parsed once into VARIANT column ``name``, as :func:`parse` does.
 
-    The column is produced by a one-row-in, one-row-out generator. The
-    optimizer cannot push a filter on a field of the document beneath a
-    generator, so it never inlines the parse into that filter; every field is
-    then read from the one parsed value. A frame that already carries the
-    column is returned as it is.
+    The column is produced by one-row-in, one-row-out generators. The optimizer
+    cannot push a filter on a field of the document beneath a generator, so it
+    never inlines the parse into that filter; every field is then read from the
+    one parsed value. A frame that already carries the column is returned as it is.
     """
     if name in df.columns:
         return df
-    return df.select("*", F.explode(F.array(parse(doc))).alias(name))
+    listed = df.select("*", F.explode(F.array(_listed(_col(doc)))).alias("_listed"))
+    return listed.select("*", F.explode(F.array(_only(F.col("_listed"), _col(doc)))).alias(name)).drop("_listed")
 
 
 def is_object(doc: Column | str, parsed: Column | str) -> Column:

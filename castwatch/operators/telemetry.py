@@ -61,10 +61,13 @@ def hourly_statistics(readings: DataFrame) -> DataFrame:
 
 
 def flatten(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """``id_machine`` and the 12 view sensors of each reading document.
+    """``id_machine`` and the 12 view sensors of each reading.
 
+    Stored readings carry them as columns; those of other rows are read from their documents.
     ``keep`` lists input columns to carry along in front (for example ``id``).
     """
+    if {"id_machine", *SENSORS} <= set(df.columns):
+        return df.select(*(keep or []), "id_machine", *[F.col(s).alias(VIEW_RENAMES.get(s, s)) for s in SENSORS])
     parsed = F.col(J.PARSED)
     return J.with_parsed(df).select(*(keep or []), machine_id(parsed).alias("id_machine"), *sensor_columns(parsed))
 

@@ -31,8 +31,8 @@ def add_load(spark: SparkSession, load: DataFrame, path: str, staging: str | Non
     append_new_metrics(spark, load, f"{path}/readings", HOUR, staging)
     hours = read_decision(spark, staging).select("time_bucket").distinct()
     # One row for each hour, so this side stays small whatever the load's size.
-    touched = read_collection(spark, f"{path}/readings").join(F.broadcast(hours), "time_bucket", "left_semi")
-    found = T.hourly_statistics(T.conform(touched)).withColumn("range", F.unix_seconds("hour"))
+    touched = read_collection(spark, f"{path}/readings", sensors=True).join(F.broadcast(hours), "time_bucket", "left_semi")
+    found = T.hourly_statistics(touched).withColumn("range", F.unix_seconds("hour"))
     # Overwriting replaces only hours that get rows, so each touched hour also gets a row without a machine.
     marks = hours.select(F.col("time_bucket").alias("range"))
     rows = found.unionByName(marks, allowMissingColumns=True).repartition("range", F.xxhash64("id_machine") % 8)

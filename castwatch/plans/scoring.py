@@ -12,57 +12,76 @@ from castwatch.operators import scoring as S
 from castwatch.operators import telemetry as T
 from castwatch.operators import devices as D
 from castwatch.plans.storage import bounded_broadcast, fresh_path
+from castwatch.plans.store import place, source_files, stored_readings
 from castwatch.plans.telemetry import current_metrics
-from castwatch.schemas import DEFAULT_HORIZON
+from castwatch.schemas import DEFAULT_HORIZON, VIEW_SENSORS
 from castwatch.sources import tables
-from castwatch.sources.collection import collection, first_arrivals
+from castwatch.sources.storage import read_note, write_note
 
 log = logging.getLogger(__name__)
 
-# Fitted models of this process, by (application, data folder), so that the
-# scoring jobs of one session reuse one fit.
-_FITTED: dict[tuple[str, str], tuple[PipelineModel, str, float | None]] = {}
+# Models loaded by this process, by application and path.
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
 
 
 def labelled_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts joined to the stored readings they judged, with the 12 view sensors.
+    """Verdicts joined to the stored readings they judged, with the 12 view sensors."""
+    verdicts = S.latest_verdicts(tables.failure_labels(spark, folder)).withColumnRenamed("reading_id", "id")
+    readings = T.flatten(stored_readings(spark, folder), keep=["id"])
+    return readings.join(bounded_broadcast(verdicts), "id").withColumnRenamed("id", "reading_id")
 
-    Only labelled ids are deduplicated: the readings are semi-joined against
-    the (size-checked) verdict ids before the first-arrival aggregate.
-    """
-    verdicts = S.latest_verdicts(tables.failure_labels(spark, folder))
-    ids = verdicts.select(F.col("reading_id").alias("id"))
-    raw = tables.metric_docs(spark, folder).join(bounded_broadcast(ids), "id", "left_semi")
-    readings = T.flatten(first_arrivals(raw), keep=["id"])
-    return readings.join(verdicts.withColumnRenamed("reading_id", "id"), "id").withColumnRenamed("id", "reading_id")
 
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model saved at ``path``, read once a session."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _LOADED:
+        _LOADED[key] = S.load_model(path)
+    return _LOADED[key]
 
-def failure_model(spark: SparkSession, folder: str, path: str | None = None,
-                  fit: bool = False) -> tuple[PipelineModel, str, float | None]:
-    """The failure model: the one saved at ``path``, else one fitted on the folder's verdicts and saved.
 
-    Scoring jobs of a session share one fit; ``fit`` makes a new one, with verdicts that came since.
+def refresh_model(spark: SparkSession, folder: str, fit: bool = False) -> dict:
+    """Fit and save the failure model if labelled readings or verdicts changed, or if ``fit`` says so.
 
-    Returns the model, the folder it was saved to and its held-out area under
-    the ROC curve (None when the held-out fifth lacks a class).
+    Returns its note: path (None while the verdicts hold one class only), held-out area under the ROC curve (None
+    if the held-out fifth lacks a class), number of labelled readings and time of their newest verdict.
     """
-    if path:
-        return S.load_model(path), path, None
-    key = (spark.sparkContext.applicationId, folder)
-    if fit or key not in _FITTED:
-        rows = labelled_readings(spark, folder).cache()
-        try:
-            train = rows.filter(~S.is_held_out("reading_id"))
-            held = rows.filter(S.is_held_out("reading_id"))
+    at = place(spark, folder, "model")
+    known, files = read_note(spark, at), source_files(spark, folder, "metric_docs", "failure_labels")
+    if known and known["files"] == files and not fit:
+        return known
+    rows = labelled_readings(spark, folder).cache()
+    try:
+        content = F.sum(F.xxhash64("reading_id", "failed", *VIEW_SENSORS).cast("decimal(38,0)")).cast("string")
+        *checksum, classes = rows.agg(F.count("*"), content, F.count_distinct("failed")).first()
+        if known and known["checksum"] == checksum and not fit:
+            return write_note(spark, at, {**known, "files": files})
+        verdicts = tables.failure_labels(spark, folder).join(bounded_broadcast(rows.select("reading_id")), "reading_id", "left_semi")
+        newest = verdicts.agg(F.max(F.unix_micros("labeled_at"))).first()[0]
+        path = auc = None
+        if classes == 2:
+            train, held = rows.filter(~S.is_held_out("reading_id")), rows.filter(S.is_held_out("reading_id"))
             model = S.fit_failure_model(train)
             auc = S.held_out_auc(S.failure_probability(held, model))
             path = fresh_path(spark, "failure_model")
             S.save_model(spark, model, path, {"held_out_auc": auc, "training_rows": train.count()})
             log.info("failure model saved to %s; held-out AUC %s", path, auc)
-        finally:
-            rows.unpersist()
-        _FITTED[key] = (model, path, auc)
-    return _FITTED[key]
+    finally:
+        rows.unpersist()
+    return write_note(spark, at, {"files": files, "checksum": checksum, "path": path, "auc": auc, "rows": checksum[0], "newest": newest})
+
+
+def failure_model(spark: SparkSession, folder: str, path: str | None = None,
+                  fit: bool = False) -> tuple[PipelineModel, str, float | None]:
+    """The failure model saved at ``path``, else the one that the folder's store holds, fitted anew only if its verdicts changed.
+
+    Returns the model, its folder and its held-out area under the ROC curve, if known.
+    """
+    if path:
+        return load_model(spark, path), path, None
+    note = refresh_model(spark, folder, fit)
+    if not note["path"]:
+        raise ValueError("no failure model: the verdicts on stored readings don't hold both classes")
+    return load_model(spark, note["path"]), note["path"], note["auc"]
 
 
 def train_failure_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,11 +132,9 @@ def backtest_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     """
     target = fresh_path(spark, "failure_backtest")
     periods = S.verdict_periods(tables.failure_labels(spark, folder))
-    ids = periods.select(F.col("reading_id").alias("id")).distinct()
-    raw = tables.metric_docs(spark, folder).join(bounded_broadcast(ids), "id", "left_semi")
-    readings = T.flatten(first_arrivals(raw), keep=["id", "created_on"]).withColumnRenamed("id", "reading_id")
+    readings = T.flatten(stored_readings(spark, folder), keep=["id", "created_on"]).withColumnRenamed("id", "reading_id")
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_on") / 3600) * 3600)
-    readings.join(periods, "reading_id").withColumn("hour", hour).write.parquet(f"{target}/verdicts")
+    readings.join(bounded_broadcast(periods), "reading_id").withColumn("hour", hour).write.parquet(f"{target}/verdicts")
     verdicts = spark.read.parquet(f"{target}/verdicts")
     judged = verdicts.filter("not replaced")
     schema = "reading_id string, hour timestamp, failed int, trained_on bigint, p_failure double"
@@ -155,7 +172,7 @@ def prediction_probability(spark: SparkSession, folder: str, as_of=None, horizon
 def score_all_readings(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Every stored reading with a machine id, scored, for trends and back-testing."""
     model, _, _ = failure_model(spark, folder, model_path)
-    stored = collection(tables.metric_docs(spark, folder), keep_parsed=True).filter(F.col("id_machine").isNotNull())
+    stored = stored_readings(spark, folder).filter(F.col("id_machine").isNotNull())
     readings = T.flatten(stored, keep=["id", "created_on"])
     return S.score(readings, model).select("id", "id_machine", "created_on", "prediction", "prediction_probability")
 

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castwatch.operators import sketches as K
-from castwatch.operators import telemetry as T
+from castwatch.plans.store import stored_readings
 from castwatch.sources import tables
 from castwatch.functions import json as J
-from castwatch.sources.collection import collection, machine_id
+from castwatch.sources.collection import machine_id
 
 
 def sensor_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50 and p95 of each sensor per machine over stored readings."""
-    stored = collection(tables.metric_docs(spark, folder), keep_parsed=True)
-    readings = T.flatten(stored).withColumnRenamed("flue_gas_temperature", "flue_gaz_temperature")
-    return K.sensor_quantiles(readings)
+    return K.sensor_quantiles(stored_readings(spark, folder))
 
 
 def distinct_machines_per_hour_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castwatch.functions.time import as_of_bound, ceil_to, interval_micros
+from castwatch.functions.time import ceil_to, interval_micros
 from castwatch.operators import devices as D
 from castwatch.operators import telemetry as T
 from castwatch.plans.storage import bounded_broadcast, fresh_path
+from castwatch.plans.store import last_arrival, recent_readings, stored_readings
 from castwatch.schemas import DEFAULT_HORIZON
 from castwatch.sources import tables
-from castwatch.sources.collection import collection, recent_first_arrivals, to_collection_rows
+from castwatch.sources.collection import to_collection_rows
 from castwatch.sources.storage import path_exists, read_latest, write_version
 
 
@@ -36,21 +37,15 @@ def last_seen_per_device(spark: SparkSession, folder: str, as_of=None, horizon:
     return T.last_seen(to_collection_rows(rows.select("id", "created_on", "load_id", "json_document")))
 
 
-def recent_collection(spark: SparkSession, folder: str, as_of=None, horizon: str = DEFAULT_HORIZON) -> DataFrame:
-    """Collection rows (first arrival per id) that arrived within the window."""
-    raw = tables.metric_docs(spark, folder)
-    return to_collection_rows(recent_first_arrivals(raw, as_of_bound(as_of, horizon)))
-
-
 def latest_per_device(spark: SparkSession, folder: str, as_of=None, horizon: str = DEFAULT_HORIZON) -> DataFrame:
     """Per machine, the recent stored readings at its latest arrival (ties all kept)."""
-    latest = T.latest_per_key(recent_collection(spark, folder, as_of, horizon))
+    latest = T.latest_per_key(recent_readings(spark, folder, as_of, horizon))
     return latest.select("id", "id_machine", "created_on")
 
 
 def current_metrics(spark: SparkSession, folder: str, as_of=None, horizon: str = DEFAULT_HORIZON) -> DataFrame:
     """The current-readings view: each recent machine's latest reading as 13 typed columns."""
-    latest = T.latest_per_key(recent_collection(spark, folder, as_of, horizon))
+    latest = T.latest_per_key(recent_readings(spark, folder, as_of, horizon))
     return T.flatten(latest)
 
 
@@ -59,9 +54,7 @@ def current_metrics_at_last_arrival(spark: SparkSession, folder: str, horizon: s
 
     A redelivered document isn't stored again, so its later arrivals don't move the clock.
     """
-    firsts = tables.metric_docs(spark, folder).groupBy("id").agg(F.min("created_on").alias("first"))
-    as_of = firsts.agg(F.max("first")).first()[0]
-    return current_metrics(spark, folder, as_of or "1970-01-01 00:00:00", horizon)
+    return current_metrics(spark, folder, last_arrival(spark, folder), horizon)
 
 
 def current_metrics_history(spark: SparkSession, folder: str, horizon: str = DEFAULT_HORIZON,
@@ -72,7 +65,7 @@ def current_metrics_history(spark: SparkSession, folder: str, horizon: str = DEF
     when the horizon is shorter than a minute), then the latest readings per
     ``(minute, machine)`` are kept.
     """
-    stored = collection(tables.metric_docs(spark, folder)).select("id", "id_machine", "created_on")
+    stored = stored_readings(spark, folder).select("id", "id_machine", "created_on")
     return replay(stored, horizon, step_seconds).select("as_of", "id", "id_machine", "created_on")
 
 
@@ -89,12 +82,12 @@ def replay(stored: DataFrame, horizon: str = DEFAULT_HORIZON, step_seconds: int
 
 def machine_dropouts(spark: SparkSession, folder: str, horizon: str = DEFAULT_HORIZON) -> DataFrame:
     """Silences longer than ``horizon`` between consecutive arrivals of each machine."""
-    return T.dropouts(collection(tables.metric_docs(spark, folder)), horizon)
+    return T.dropouts(stored_readings(spark, folder), horizon)
 
 
 def unregistered_machines(spark: SparkSession, folder: str) -> DataFrame:
     """Machine ids that send readings but match no device document exactly."""
-    active = T.activity(collection(tables.metric_docs(spark, folder)))
+    active = T.activity(stored_readings(spark, folder))
     registered = D.roster(tables.device_docs(spark, folder)).filter("id_machine is not null").distinct()
     return active.join(bounded_broadcast(registered), "id_machine", "left_anti")
 
@@ -127,7 +120,7 @@ def upsert_current_readings(spark: SparkSession, folder: str, table: str | None
     gives, and a rerun leaves it unchanged.
     """
     target = table or fresh_path(spark, "current_readings")
-    stored = collection(tables.metric_docs(spark, folder), keep_parsed=True)
+    stored = stored_readings(spark, folder)
     rows = T.flatten(stored.filter(F.col("id_machine").isNotNull()), keep=["id", "created_on"])
     rows = rows.select("id_machine", "id", "created_on", *[c for c in rows.columns if c not in UPSERT_COLUMNS])
     upsert_loads(spark, target, rows)

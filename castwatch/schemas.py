@@ -98,8 +98,8 @@ TABLES = {
     "load_stats": LOAD_STATS,
 }
 
-# The stored metrics collection: one row per document id (first arrival),
-# with the machine id lifted out of the document and a time-range column.
+# The stored metrics collection: one row per document id (first arrival), with the machine id and the
+# sensors lifted out of the document and a time-range column.
 COLLECTION = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -109,4 +109,5 @@ COLLECTION = T.StructType(
         T.StructField("time_bucket", T.LongType()),
         T.StructField("json_document", T.StringType()),
     ]
+    + [T.StructField(name, T.DoubleType()) for name in SENSORS]
 )

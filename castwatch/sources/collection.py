@@ -3,8 +3,9 @@
 Loads may be replayed whole and single documents redelivered later with a new
 arrival time. The collection keeps, for each document id, the row with the
 earliest ``created_on``; rows equal in ``(id, created_on)`` are copies, so that
-row is unique. Stored rows carry the machine id lifted out of the document and
-a ``time_bucket`` (epoch seconds of the arrival range) used for partitioning.
+row is unique. Stored rows carry the machine id and the sensors lifted out of the
+document, so that reading history parses no text, and a ``time_bucket`` (epoch
+seconds of the arrival range) used for partitioning.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from castwatch.functions import json as J
 from castwatch.functions.time import epoch_bucket
 from castwatch.plans.storage import bounded_broadcast
-from castwatch.schemas import DEFAULT_BUCKET_SECONDS
+from castwatch.schemas import DEFAULT_BUCKET_SECONDS, SENSORS
 
 RAW_COLUMNS = ["id", "created_on", "load_id", "json_document"]
 
@@ -69,13 +70,8 @@ def utc_epoch_seconds(text: str) -> int:
     return int(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc).timestamp())
 
 
-def to_collection_rows(first: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS, floor: str | None = None,
-                       keep_parsed: bool = False) -> DataFrame:
-    """Shape first arrivals as stored rows: add ``id_machine`` and ``time_bucket``.
-
-    ``keep_parsed`` also keeps the parsed document, so later field reads in the
-    same job (sensors) do not parse it again.
-    """
+def to_collection_rows(first: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS, floor: str | None = None) -> DataFrame:
+    """Shape first arrivals as stored rows: add ``id_machine``, ``time_bucket`` and the 12 sensors as numbers."""
     parsed = F.col(J.PARSED)
     return J.with_parsed(first).select(
         "id",
@@ -84,11 +80,10 @@ def to_collection_rows(first: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS,
         machine_id(parsed).alias("id_machine"),
         time_bucket("created_on", seconds, floor).alias("time_bucket"),
         "json_document",
-        *([parsed] if keep_parsed else []),
+        *[J.number_at(parsed, f"$.{name}").alias(name) for name in SENSORS],
     )
 
 
-def collection(metric_docs: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS, keep_parsed: bool = False) -> DataFrame:
+def collection(metric_docs: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """The stored collection of all of ``metric_docs``, computed (not written)."""
-    return to_collection_rows(first_arrivals(metric_docs), seconds, keep_parsed=keep_parsed)
-
+    return to_collection_rows(first_arrivals(metric_docs), seconds)

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from castwatch.plans.storage import bounded_broadcast, fresh_path
-from castwatch.schemas import COLLECTION, DEFAULT_BUCKET_SECONDS, PARTITION_FLOOR
+from castwatch.schemas import COLLECTION, DEFAULT_BUCKET_SECONDS, PARTITION_FLOOR, SENSORS
 from castwatch.sources.collection import first_arrivals, to_collection_rows
 from castwatch.sources.storage import path_exists
 
 STORED = [f.name for f in COLLECTION.fields]
+DOCUMENT = [name for name in STORED if name not in SENSORS]
+# Appends of up to so many readings look their ids up by Parquet's statistics and Bloom filters.
+LOOKUP_IDS = 10_000
 DECISION = T.StructType(COLLECTION.fields + [T.StructField("_superseded", T.BooleanType())])
 
 
@@ -26,12 +29,27 @@ def _newest_first() -> list[Column]:
     return [F.col("time_bucket"), F.desc("created_on"), F.asc_nulls_last("id_machine")]
 
 
-def read_collection(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored collection with its declared schema (``time_bucket`` stays BIGINT).
+def read_collection(spark: SparkSession, path: str, sensors: bool = False, ranges: list[str] | None = None) -> DataFrame:
+    """Read a stored collection with its declared schema (``time_bucket`` stays BIGINT); ``sensors`` adds the 12 sensor columns.
 
+    ``ranges`` gives the paths of the range folders to read; others are not even listed.
     A row without an id marks a range whose readings all moved to earlier ranges; it is no reading.
     """
-    return spark.read.schema(COLLECTION).parquet(path).filter("id is not null").select(*STORED)
+    reader = spark.read.schema(COLLECTION).option("basePath", path)
+    return reader.parquet(*(ranges or [path])).filter("id is not null").select(*(STORED if sensors else DOCUMENT))
+
+
+def stored_copies(spark: SparkSession, path: str, ids: DataFrame) -> DataFrame:
+    """``id``, ``created_on`` and ``time_bucket`` of the stored readings that have one of ``ids``.
+
+    The few ids of a regular load are stated in the filter, so that Parquet skips the row groups that can't hold
+    them. With more, only the id, time and range columns are read, and stored rows never shuffle.
+    """
+    keys = read_collection(spark, path).select("id", "created_on", "time_bucket")
+    few = [r["id"] for r in ids.select("id").distinct().limit(LOOKUP_IDS + 1).collect()]
+    if len(few) <= LOOKUP_IDS:
+        return keys.filter(F.col("id").isin(few))
+    return keys.join(bounded_broadcast(ids.select("id").distinct()), "id", "left_semi")
 
 
 def read_decision(spark: SparkSession, staging: str) -> DataFrame:
@@ -51,6 +69,9 @@ def _write(df: DataFrame, path: str, mode: str, clustered: bool = True, ranged:
     (
         df.write.mode(mode)
         .option("maxRecordsPerFile", 1_000_000)
+        .option("parquet.bloom.filter.enabled#id", "true")
+        .option("parquet.bloom.filter.fpp#id", "0.00001")
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
         .partitionBy("time_bucket")
         .parquet(path)
     )
@@ -86,16 +107,12 @@ def append_new_metrics(spark: SparkSession, batch: DataFrame, path: str,
         # A first load: nothing stored can be superseded and the write commits
         # atomically, so no decision needs recording before it.
         _write(to_collection_rows(first_arrivals(batch), bucket_seconds), path, "error")
-        return read_collection(spark, path)
+        return read_collection(spark, path, sensors=True)
     staging = staging or fresh_path(spark, "append-staging")
     if not path_exists(spark, f"{staging}/append/_SUCCESS"):
         incoming = to_collection_rows(first_arrivals(batch), bucket_seconds)
         if exists:
-            # Only the id, time and range columns of the stored rows are read; the
-            # batch's ids are broadcast when within bounds, so stored rows never shuffle.
-            stored_keys = read_collection(spark, path).select("id", "created_on", "time_bucket").join(
-                bounded_broadcast(incoming.select("id").distinct()), "id", "left_semi"
-            )
+            stored_keys = stored_copies(spark, path, batch)
         else:
             stored_keys = spark.createDataFrame([], "id string, created_on timestamp, time_bucket bigint")
         first = (
@@ -113,11 +130,7 @@ def append_new_metrics(spark: SparkSession, batch: DataFrame, path: str,
         superseded = stored_keys.join(first, "id").filter(F.col("created_on") > F.col("_first")).drop("_first")
         # One write holds both halves of the decision; its commit marks it complete.
         decision = to_append.select(*STORED, F.lit(False).alias("_superseded")).unionByName(
-            superseded.select(
-                "id", "created_on", F.lit(None).cast("long").alias("load_id"),
-                F.lit(None).cast("string").alias("id_machine"), "time_bucket",
-                F.lit(None).cast("string").alias("json_document"), F.lit(True).alias("_superseded"),
-            )
+            superseded.select("id", "created_on", "time_bucket", F.lit(True).alias("_superseded")), allowMissingColumns=True
         )
         decision.write.mode("overwrite").parquet(f"{staging}/append")
     staged = read_decision(spark, staging)
@@ -126,14 +139,12 @@ def append_new_metrics(spark: SparkSession, batch: DataFrame, path: str,
 
     pending = staged_append
     if exists:
-        already = read_collection(spark, path).select("id", "created_on").join(
-            staged_append.select("id"), "id", "left_semi"
-        )
+        already = stored_copies(spark, path, staged_append).select("id", "created_on")
         pending = staged_append.join(already, ["id", "created_on"], "left_anti").select(*STORED)
     _write(pending, path, "append" if exists else "error")
     if staged_superseded.limit(1).count():
         buckets = staged_superseded.select("time_bucket").distinct()
-        affected = read_collection(spark, path).join(buckets, "time_bucket", "left_semi")
+        affected = read_collection(spark, path, sensors=True).join(buckets, "time_bucket", "left_semi")
         kept = affected.join(staged_superseded.select("id", "created_on"), ["id", "created_on"], "left_anti")
         # Overwriting replaces only ranges that get rows, so each rewritten range also gets a row without an id.
         marks = buckets.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in COLLECTION.fields if f.name != "time_bucket"], "time_bucket")
@@ -164,7 +175,7 @@ def partition_by_time(spark: SparkSession, collection: DataFrame, path: str,
     rows = collection.withColumn("time_bucket", time_bucket("created_on", interval_seconds, floor))
     ranged = rows.repartitionByRange(tasks, "time_bucket", "created_on", "id") if tasks else rows
     _write(ranged.select(*STORED), path, "error", clustered=False, ranged=not tasks)
-    return read_collection(spark, path)
+    return read_collection(spark, path, sensors=True)
 
 
 def cluster_by_time_device(spark: SparkSession, collection: DataFrame, path: str,
@@ -178,4 +189,4 @@ def cluster_by_time_device(spark: SparkSession, collection: DataFrame, path: str
     rows = collection.select(*STORED)
     ranged = rows.repartitionByRange(tasks, *_newest_first(), "id") if tasks else rows
     _write(ranged, path, "error", clustered=True, ranged=not tasks)
-    return read_collection(spark, path)
+    return read_collection(spark, path, sensors=True)

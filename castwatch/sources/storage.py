@@ -6,6 +6,7 @@ disk); only Spark's driver process touches metadata, never data.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -62,3 +63,41 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no committed version of table {table}")
     return spark.read.parquet(f"{table}/{versions[-1]}")
+
+
+def table_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The Parquet files of a table (a file or a folder of files), each with its length and time of change."""
+    fs, hpath = _fs(spark, path)
+    found, files = {}, fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        name = status.getPath()
+        if not name.getName().startswith(("_", ".")):
+            found[name.toString()] = f"{status.getLen()} {status.getModificationTime()}"
+    return found
+
+
+def write_note(spark: SparkSession, place: str, note: dict) -> dict:
+    """Keep a small description of the object stored at ``place``. A note appears whole or not at all."""
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    fs, unfinished = _fs(spark, f"{place}/notes/_{name}")
+    out = fs.create(unfinished)
+    out.write(json.dumps(note).encode())
+    out.close()
+    fs.rename(unfinished, _fs(spark, f"{place}/notes/{name}")[1])
+    return note
+
+
+def read_note(spark: SparkSession, place: str) -> dict | None:
+    """The newest description of the object stored at ``place``, or None."""
+    fs, folder = _fs(spark, f"{place}/notes")
+    if not fs.exists(folder):
+        return None
+    names = [s.getPath() for s in fs.listStatus(folder) if not s.getPath().getName().startswith("_")]
+    if not names:
+        return None
+    opened = fs.open(max(names, key=lambda n: n.getName()))
+    try:
+        return json.loads(bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(opened)))
+    finally:
+        opened.close()

@@ -10,11 +10,15 @@ trigger (every 10 seconds by default) through :class:`FleetStream` and
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castwatch.operators import devices as D
+from castwatch.operators import layers as L
 from castwatch.operators import load_stats as LS
+from castwatch.operators import scoring as S
+from castwatch.operators import telemetry as T
 from castwatch.plans.storage import fresh_path
 from castwatch.sources import tables
 from castwatch.sources.layout import read_collection
@@ -38,30 +42,41 @@ def stream_ingest_metrics(spark: SparkSession, folder: str, root: str | None = N
 
 def stream_latest_per_device(spark: SparkSession, folder: str, root: str | None = None,
                              horizon: str = "10 seconds", lateness: str = "10 seconds") -> DataFrame:
-    """Each machine's latest readings kept current, plus one ``expired`` row per machine that fell silent."""
-    fleet = FleetStream(root or fresh_path(spark, "fleet_stream"), horizon=horizon, lateness=lateness,
-                        stages={"latest"})
+    """Each machine's latest readings kept current, plus one ``expired`` row for each time a machine fell silent."""
+    fleet = FleetStream(root or fresh_path(spark, "fleet_stream"), stages={"ingest"})
     fleet.start(spark, stream_table(spark, folder, "metric_docs"))
-    current = fleet.latest(spark).select("id_machine", "id", "created_on", F.lit("current").alias("status"),
-                                         F.lit(None).cast("timestamp").alias("expired_at"))
-    expired = fleet.expirations(spark).select(
-        "id_machine", F.lit(None).cast("string").alias("id"), F.col("last_seen").alias("created_on"),
-        F.lit("expired").alias("status"), "expired_at",
-    )
-    return current.unionByName(expired)
+    fleet.follow(fleet.readings(spark).select("id", "created_on", "id_machine"), horizon, lateness)
+    current = fleet.latest(spark).select("id_machine", "id", "created_on", F.lit("current").alias("status"))
+    expired = fleet.silences(spark).select("id_machine", F.col("last_seen").alias("created_on"), F.lit("expired").alias("status"), "expired_at")
+    return current.unionByName(expired, allowMissingColumns=True)
+
+
+def located_scores(readings: DataFrame, points: DataFrame, model: PipelineModel) -> DataFrame:
+    """Readings with their machine's place and the model's prediction; also of a stream."""
+    located = D.lookup_on_write(T.flatten(readings, keep=["id", "created_on"]), points)
+    return S.score(located, model).select("id", "created_on", "id_machine", "lon", "lat", "prediction", "prediction_probability")
+
+
+def current_map(latest: DataFrame) -> DataFrame:
+    """Heat and marker layers of the latest located and scored readings."""
+    return L.map_layers(latest.drop("id").withColumnRenamed("id_machine", "id"))
 
 
 def stream_map_layers(spark: SparkSession, folder: str, root: str | None = None,
                       horizon: str = "10 seconds", lateness: str = "10 seconds") -> DataFrame:
-    """Heat and marker layers kept current as readings arrive; silent machines are removed."""
+    """Heat and marker layers kept current as readings arrive; silent machines are removed.
+
+    Readings are located and scored on their way into the state, so a batch writes only the machines in it.
+    """
+    from castwatch.plans.devices import stored_registrations
     from castwatch.plans.scoring import failure_model
 
     model, _, _ = failure_model(spark, folder)
-    points = D.latest_registration_points(tables.device_docs(spark, folder))
-    fleet = FleetStream(root or fresh_path(spark, "fleet_stream"), points=points, model=model,
-                        horizon=horizon, lateness=lateness, stages={"latest", "layers"})
+    points = stored_registrations(spark, folder).filter("valid_to is null")
+    fleet = FleetStream(root or fresh_path(spark, "fleet_stream"), stages={"ingest"})
     fleet.start(spark, stream_table(spark, folder, "metric_docs"))
-    return fleet.layers(spark)
+    fleet.follow(located_scores(fleet.readings(spark), points, model), horizon, lateness)
+    return current_map(fleet.latest(spark))
 
 
 def stream_load_statistics(spark: SparkSession, folder: str, root: str | None = None,
@@ -85,7 +100,7 @@ def stream_minute_counts(spark: SparkSession, folder: str, root: str | None = No
 
 
 __all__ = [
-    "FleetStream", "count_minutes", "minute_counts", "stream_table",
+    "FleetStream", "located_scores", "current_map", "count_minutes", "minute_counts", "stream_table",
     "stream_ingest_metrics", "stream_latest_per_device", "stream_map_layers",
     "stream_load_statistics", "stream_minute_counts",
 ]

@@ -4,16 +4,11 @@ Stages, each optional and each exactly-once per micro-batch id:
 
 * ingest: append first arrivals to the time-partitioned collection and write
   the batch's rejects with their reasons;
-* latest: merge the newly stored readings into each machine's latest-readings
-  state and expire machines silent for longer than the horizon past the
-  watermark (the greatest arrival seen minus the allowed lateness);
-* layers: re-score and re-locate the machines whose state changed and replace
-  their map rows; expired machines lose theirs;
 * statistics: one load-statistics row per micro-batch with a running total
   that resumes from the stored rows after a restart.
 
-All per-machine work is aggregates and joins over the batch, so a machine
-that sends a large share of the rows never lands whole in one task.
+What a batch added to the collection can be read as a stream again: ``FleetStream.readings``. From
+it, ``FleetStream.follow`` keeps each machine's latest readings, or the map, in Spark's keyed state.
 """
 
 from __future__ import annotations
@@ -22,58 +17,18 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from castwatch.functions.time import interval_micros
-from castwatch.operators import devices as D
-from castwatch.operators import layers as L
 from castwatch.operators import load_stats as LS
 from castwatch.operators import quality as Q
-from castwatch.operators import scoring as S
-from castwatch.operators import telemetry as TM
-from castwatch.schemas import VIEW_SENSORS
 from castwatch.plans.storage import bounded_broadcast
-from castwatch.sources.layout import append_new_metrics, read_collection
+from castwatch.sources.layout import DECISION, STORED, append_new_metrics
+from castwatch.streaming.latest import EXPIRED, current, keep_latest
 from castwatch.streaming.sources import run
 from castwatch.streaming.state import latest_batch, read_batches, write_batch
 
-LATEST = T.StructType(
-    [T.StructField("id_machine", T.StringType()), T.StructField("id", T.StringType()),
-     T.StructField("created_on", T.TimestampType())]
-    + [T.StructField(s, T.DoubleType()) for s in VIEW_SENSORS]
-)
-EXPIRED = T.StructType(
-    [T.StructField("id_machine", T.StringType()), T.StructField("last_seen", T.TimestampType()),
-     T.StructField("expired_at", T.TimestampType())]
-)
-CLOCK = T.StructType([T.StructField("max_created_on", T.TimestampType())])
-LAYERS = T.StructType(
-    [T.StructField("id", T.StringType()), T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())]
-    + [T.StructField(c, T.StringType()) for c in ["infotip", "style", "layer", "markersize"]]
-)
-STATE = T.StructType(
-    LATEST.fields
-    + [T.StructField("last_seen", T.TimestampType()), T.StructField("expired_at", T.TimestampType()),
-       T.StructField("max_created_on", T.TimestampType()), T.StructField("part", T.StringType())]
-)
-
-
-def _as_state(df: DataFrame, part: str) -> DataFrame:
-    """Shape ``df`` as rows of the per-batch state table (missing columns NULL)."""
-    cols = []
-    for f in STATE.fields:
-        if f.name == "part":
-            cols.append(F.lit(part).alias("part"))
-        elif f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
-
-
 STATS = T.StructType(
     [T.StructField("time", T.TimestampType()), T.StructField("origin", T.StringType()),
      T.StructField("docs", T.LongType()), T.StructField("bytes", T.LongType()),
@@ -89,10 +44,6 @@ class FleetStream:
     root: str
     # Machine ids of device documents (for rejects), or a function that reads them anew for each batch.
     registered: DataFrame | Callable[[], DataFrame] | None = None
-    points: DataFrame | None = None  # one location per machine (for map layers)
-    model: PipelineModel | None = None  # failure model (for map layers)
-    horizon: str = "10 seconds"
-    lateness: str = "10 seconds"
     origin: str = "device_metrics"
     initial_total: int = 0
     stages: set = field(default_factory=lambda: {"ingest"})
@@ -114,85 +65,14 @@ class FleetStream:
         batch = batch.persist()
         try:
             staging = f"{self.table('appended')}/batch={batch_id:020d}"
-            new_rows = append_new_metrics(spark, batch, self.collection, staging=staging)
+            append_new_metrics(spark, batch, self.collection, staging=staging)
             if "ingest" in self.stages and self.registered is not None:
                 write_batch(Q.quarantine(batch, self._known(), checked=True), self.table("rejects"), batch_id)
-            if self.stages & {"latest", "layers"}:
-                self._latest(spark, new_rows, batch_id)
             if "statistics" in self.stages:
                 self._statistics(spark, batch, batch_id, started)
         finally:
             batch.unpersist()
 
-    def _state(self, spark: SparkSession, before: int, part: str) -> DataFrame | None:
-        state = latest_batch(spark, self.table("state"), STATE, before=before)
-        return None if state is None else state.filter(F.col("part") == part)
-
-    def _latest(self, spark: SparkSession, new_rows: DataFrame, batch_id: int) -> None:
-        fresh = TM.flatten(new_rows.filter(F.col("id_machine").isNotNull()), keep=["id", "created_on"])
-        fresh = fresh.select(*[f.name for f in LATEST.fields])
-        previous = self._state(spark, batch_id, "latest")
-        previous = None if previous is None else previous.select(*[f.name for f in LATEST.fields])
-        union = fresh
-        if previous is not None:
-            # An id that came again with an earlier arrival moves back in time. What it had displaced is
-            # no longer in the state, so its machine's readings are taken from the collection.
-            moved = previous.select("id", "id_machine", F.col("created_on").alias("_was")).join(new_rows.select("id", "created_on"), "id")
-            moved = moved.filter(F.col("created_on") != F.col("_was")).select("id_machine").distinct()
-            union = previous.unionByName(fresh)
-            if not moved.isEmpty():
-                again = read_collection(spark, self.collection).join(moved, "id_machine", "left_semi")
-                again = TM.flatten(TM.latest_per_key(again), keep=["id", "created_on"]).select(*previous.columns)
-                union = union.join(moved, "id_machine", "left_anti").select(*previous.columns).unionByName(again)
-        merged = TM.latest_per_key(union.dropDuplicates(["id"]))
-
-        # The clock is the greatest arrival seen so far; each batch stores the running value.
-        clock = self._state(spark, batch_id, "clock")
-        now = new_rows.agg(F.max("created_on").alias("max_created_on"))
-        if clock is not None:
-            now = clock.select("max_created_on").unionByName(now)
-        seen = now.agg(F.max("max_created_on")).first()[0]
-
-        expired = spark.createDataFrame([], EXPIRED)
-        current = merged
-        if seen is not None:
-            cutoff_us = interval_micros(self.lateness) + interval_micros(self.horizon)
-            watermark = F.timestamp_micros(F.unix_micros(F.lit(seen)) - F.lit(interval_micros(self.lateness)))
-            cutoff = F.timestamp_micros(F.unix_micros(F.lit(seen)) - F.lit(cutoff_us))
-            silent = merged.groupBy("id_machine").agg(F.max("created_on").alias("last_seen")).filter(
-                F.col("last_seen") < cutoff
-            )
-            expired = silent.select("id_machine", "last_seen", watermark.alias("expired_at"))
-            current = merged.join(silent.select("id_machine"), "id_machine", "left_anti")
-        # Current rows, this batch's expiries and the clock, written as one table in one job.
-        state = (
-            _as_state(current.select(*[f.name for f in LATEST.fields]), "latest")
-            .unionByName(_as_state(expired, "expired"))
-            .unionByName(_as_state(spark.createDataFrame([(seen,)], CLOCK), "clock"))
-        )
-        write_batch(state, self.table("state"), batch_id)
-        if "layers" in self.stages:
-            self._layers(spark, fresh, batch_id)
-
-    def _layers(self, spark: SparkSession, fresh: DataFrame, batch_id: int) -> None:
-        state = spark.read.schema(STATE).parquet(f"{self.table('state')}/batch={batch_id:020d}")
-        current = state.filter(F.col("part") == "latest").select(*[f.name for f in LATEST.fields])
-        expired = state.filter(F.col("part") == "expired").select("id_machine")
-        changed = fresh.select("id_machine").distinct()
-        touched = changed.unionByName(expired).distinct()
-        rows = current.join(changed, "id_machine", "left_semi").drop("id", "created_on")
-        located = D.lookup_on_write(rows, self.points)
-        scored = S.score(located, self.model).select(
-            F.col("id_machine").alias("id"), "lon", "lat", "prediction", "prediction_probability"
-        )
-        previous = latest_batch(spark, self.table("layers"), LAYERS, before=batch_id)
-        kept = None if previous is None else previous.join(
-            touched.withColumnRenamed("id_machine", "id"), "id", "left_anti"
-        )
-        layers = L.map_layers(scored)
-        out = layers if kept is None else kept.unionByName(layers)
-        write_batch(out, self.table("layers"), batch_id)
-
     def _statistics(self, spark: SparkSession, batch: DataFrame, batch_id: int, started: float) -> None:
         before = latest_batch(spark, self.table("statistics"), STATS, before=batch_id)
         prior = None if before is None else before.agg(F.max("total")).first()[0]
@@ -219,7 +99,26 @@ class FleetStream:
         )
         return run(writer, available_now, trigger)
 
+    def readings(self, spark: SparkSession) -> DataFrame:
+        """The readings that the collection took in, each once, as a stream with their sensors."""
+        added = spark.readStream.schema(DECISION).parquet(f"{self.table('appended')}/*/append")
+        return added.filter("not _superseded").select(*STORED)
+
+    def follow(self, readings: DataFrame, horizon: str = "10 seconds", lateness: str = "10 seconds",
+               available_now: bool = True, trigger: str = "10 seconds"):
+        """Keep the latest of ``readings`` (see :func:`keep_latest`) for each machine; returns the streaming query."""
+        silent = keep_latest(readings, horizon, lateness).writeStream.format("parquet").option("path", self.table("silences"))
+        return run(silent.option("checkpointLocation", self.table("latest")), available_now, trigger)
+
     # Readers of the maintained tables.
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """The latest readings of the machines that still report, with the columns that were followed."""
+        return current(spark, self.table("latest"))
+
+    def silences(self, spark: SparkSession) -> DataFrame:
+        """When machines fell silent: last reading and time of notice."""
+        return spark.read.schema(EXPIRED).parquet(self.table("silences"))
+
     def rejects(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType(
             [T.StructField("id", T.StringType()), T.StructField("created_on", T.TimestampType()),
@@ -228,16 +127,5 @@ class FleetStream:
         )
         return read_batches(spark, self.table("rejects"), schema).drop("batch")
 
-    def latest(self, spark: SparkSession) -> DataFrame | None:
-        state = self._state(spark, None, "latest")
-        return None if state is None else state.select(*[f.name for f in LATEST.fields])
-
-    def expirations(self, spark: SparkSession) -> DataFrame:
-        state = read_batches(spark, self.table("state"), STATE)
-        return state.filter(F.col("part") == "expired").select(*[f.name for f in EXPIRED.fields], "batch")
-
-    def layers(self, spark: SparkSession) -> DataFrame | None:
-        return latest_batch(spark, self.table("layers"), LAYERS)
-
     def statistics(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.table("statistics"), STATS)

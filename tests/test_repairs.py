@@ -38,10 +38,11 @@ def test_earlier_arrival_replaces_a_reading_alone_in_its_minute(spark, scratch_d
 
 
 def test_stream_restores_what_a_redelivered_reading_had_displaced(spark, scratch_dir):
-    fleet = FleetStream(f"{scratch_dir}/fleet", stages={"latest"}, horizon="1 hour")
+    fleet = FleetStream(f"{scratch_dir}/fleet", stages={"ingest"})
     batches = [[("r0", X.at(4, 59), 1, X.reading("r0", "M1"))], [("r1", X.at(5, 0), 2, X.reading("r1", "M1"))], [("r1", X.at(1, 0), 0, X.reading("r1", "M1"))]]
     for number, rows in enumerate(batches):
         fleet.process(spark, X.metric_docs(spark, rows), number)
+        fleet.follow(fleet.readings(spark).select("id", "created_on", "id_machine"), horizon="1 hour")
     assert [(r["id"], r["created_on"]) for r in fleet.latest(spark).collect()] == [("r0", X.at(4, 59))]
 
 

@@ -6,13 +6,16 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from castwatch.operators import devices as D
 from castwatch.operators import telemetry as T
 from castwatch.plans import reference_sql
+from castwatch.plans.scoring import failure_model
 from castwatch.sources import tables
 from castwatch.sources.collection import collection
 from castwatch.sources.layout import read_collection
-from castwatch.streaming import FleetStream, count_minutes, minute_counts, stream_table
+from castwatch.streaming import FleetStream, count_minutes, current_map, located_scores, minute_counts, stream_table
 
+from . import fixtures as X
 from .compare import assert_same_bag, duckdb_rows
 from .conftest import data_dir
 
@@ -59,12 +62,15 @@ def test_ingest_survives_restart_and_replay(spark, scratch_dir, folder):
     _land_in_parts(spark, data_dir(folder), landing, 4)
     _flatten_dirs(landing)
     registered = spark.createDataFrame([("M00000001",)], "id_machine string")
-    fleet = FleetStream(f"{scratch_dir}/fleet", registered=registered, stages={"ingest", "latest", "statistics"})
+    fleet = FleetStream(f"{scratch_dir}/fleet", registered=registered, stages={"ingest", "statistics"})
     checkpoint = f"{scratch_dir}/fleet/checkpoint"
     fleet.start(spark, stream_table(spark, landing, "metric_docs", max_files_per_trigger=2), checkpoint)
+    followed = ["id", "created_on", "id_machine"]
+    fleet.follow(fleet.readings(spark).select(*followed))
     # Pretend the last micro-batch crashed after writing: Spark will run it again.
     _undo_last_commit(checkpoint)
     fleet.start(spark, stream_table(spark, landing, "metric_docs", max_files_per_trigger=1), checkpoint)
+    fleet.follow(fleet.readings(spark).select(*followed))
     want = duckdb_rows(data_dir(folder), reference_sql("append_metrics"))
     assert_same_bag(read_collection(spark, fleet.collection).select(*want.columns), want)
     stats = fleet.statistics(spark).orderBy("batch").collect()
@@ -79,8 +85,9 @@ def test_ingest_survives_restart_and_replay(spark, scratch_dir, folder):
     batch_latest = T.latest_per_key(stored).select("id_machine", "id", "created_on").collect()
     want_latest = sorted(tuple(r) for r in batch_latest if r["created_on"] >= cutoff)
     assert sorted(tuple(r) for r in latest.select("id_machine", "id", "created_on").collect()) == want_latest
-    expired = {r["id_machine"] for r in fleet.expirations(spark).collect()}
-    assert expired
+    silent = {r["id_machine"] for r in fleet.silences(spark).collect()}
+    seen = {r["id_machine"] for r in stored.filter("id_machine is not null").select("id_machine").distinct().collect()}
+    assert silent and silent | {r[0] for r in want_latest} == seen
 
 
 def test_minute_counts_equal_batch(spark, scratch_dir):
@@ -102,27 +109,38 @@ def test_minute_counts_equal_batch(spark, scratch_dir):
 
 
 def test_map_layers_stream_equals_batch_layers(spark, scratch_dir):
-    from castwatch.operators import devices as D
-    from castwatch.operators import layers as L
-    from castwatch.operators import scoring as S
-    from castwatch.plans.scoring import failure_model
-
     folder = data_dir("sf0.001")
     landing = f"{scratch_dir}/landing"
     _land_in_parts(spark, folder, landing, 4)
     _flatten_dirs(landing)
     model, _, _ = failure_model(spark, folder)
     points = D.latest_registration_points(tables.device_docs(spark, folder))
-    fleet = FleetStream(f"{scratch_dir}/fleet", points=points, model=model, horizon="1 hour", lateness="10 seconds",
-                        stages={"latest", "layers"})
-    checkpoint = f"{scratch_dir}/fleet/checkpoint"
-    fleet.start(spark, stream_table(spark, landing, "metric_docs", max_files_per_trigger=1), checkpoint)
-    _undo_last_commit(checkpoint)
-    fleet.start(spark, stream_table(spark, landing, "metric_docs", max_files_per_trigger=1), checkpoint)
-    current = fleet.latest(spark).drop("id", "created_on")
-    scored = S.score(D.lookup_on_write(current, points), model).select(
-        F.col("id_machine").alias("id"), "lon", "lat", "prediction", "prediction_probability"
-    )
-    want = sorted(map(tuple, L.map_layers(scored).collect()), key=str)
-    got = sorted(map(tuple, fleet.layers(spark).collect()), key=str)
+    fleet = FleetStream(f"{scratch_dir}/fleet", stages={"ingest"})
+    for files in (2, 1):
+        fleet.start(spark, stream_table(spark, landing, "metric_docs", max_files_per_trigger=files))
+        fleet.follow(located_scores(fleet.readings(spark), points, model), horizon="1 hour")
+        if files == 2:
+            _undo_last_commit(f"{scratch_dir}/fleet/checkpoint")
+            _undo_last_commit(f"{scratch_dir}/fleet/latest")
+    stored = collection(tables.metric_docs(spark, folder))
+    newest = stored.agg(F.max("created_on")).first()[0]
+    latest = T.latest_per_key(stored).filter(F.col("created_on") >= F.lit(newest - dt.timedelta(hours=1, seconds=10)))
+    want = sorted(map(tuple, current_map(located_scores(latest, points, model)).collect()), key=str)
+    got = sorted(map(tuple, current_map(fleet.latest(spark)).collect()), key=str)
     assert got == want and len(got) > 0
+
+
+def test_ties_silence_and_return(spark, scratch_dir):
+    def follow(*rows):
+        made_up = [(i, X.at(0, second), machine, value) for i, second, machine, value in rows]
+        spark.createDataFrame(made_up, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        fleet.follow(spark.readStream.schema(schema).parquet(f"{scratch_dir}/in"))
+        silent = sorted((r["id_machine"], r["last_seen"]) for r in fleet.silences(spark).collect())
+        return sorted((r["id_machine"], r["id"], r["x"]) for r in fleet.latest(spark).collect()), silent
+
+    schema = "id string, created_on timestamp, id_machine string, x double"
+    fleet = FleetStream(f"{scratch_dir}/fleet")
+    assert follow(("a", 0, "M1", 1.0), ("b", 0, "M1", None), ("z", 0, None, 1.0)) == ([("M1", "a", 1.0), ("M1", "b", None)], [])
+    # Earlier readings and copies change nothing; M2 comes so much later that M1 has fallen silent.
+    assert follow(("a", 9, "M1", 1.0), ("c", 21, "M2", 2.0)) == ([("M2", "c", 2.0)], [("M1", X.at(0, 0))])
+    assert follow(("d", 22, "M1", 3.0)) == ([("M1", "d", 3.0), ("M2", "c", 2.0)], [("M1", X.at(0, 0))])
