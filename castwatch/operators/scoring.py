@@ -24,7 +24,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from castwatch.schemas import VIEW_SENSORS
+from castwatch.schemas import SENSORS, VIEW_SENSORS
 
 log = logging.getLogger(__name__)
 
@@ -71,9 +71,10 @@ def is_held_out(reading_id: Column | str) -> Column:
     return F.pmod(F.xxhash64(rid), F.lit(HELD_OUT_SHARE)) == 0
 
 
-def _front(classifier) -> list:
-    imputer = Imputer(inputCols=FEATURES, outputCols=IMPUTED, strategy="median")
-    assembler = VectorAssembler(inputCols=IMPUTED, outputCol="_features", handleInvalid="keep")
+def _front(classifier, features: list[str]) -> list:
+    imputed = [f"_imputed_{c}" for c in features]
+    imputer = Imputer(inputCols=features, outputCols=imputed, strategy="median")
+    assembler = VectorAssembler(inputCols=imputed, outputCol="_features", handleInvalid="keep")
     return [imputer, assembler, classifier]
 
 
@@ -84,9 +85,14 @@ def forest(seed: int = 7) -> RandomForestClassifier:
     )
 
 
-def fit_failure_model(training: DataFrame, classifier=None) -> PipelineModel:
-    """Fit the scoring pipeline on rows with the 12 view sensors and ``failed``."""
-    pipeline = Pipeline(stages=_front(classifier or forest()))
+def line() -> LogisticRegression:
+    """A classifier for few examples of many machines, which a forest would learn by heart."""
+    return LogisticRegression(featuresCol="_features", labelCol="failed", regParam=0.01)
+
+
+def fit_failure_model(training: DataFrame, classifier=None, features: list[str] = FEATURES) -> PipelineModel:
+    """Fit the scoring pipeline on rows with ``features`` (the 12 view sensors) and ``failed``."""
+    pipeline = Pipeline(stages=_front(classifier or forest(), features))
     return pipeline.fit(training.withColumn("failed", F.col("failed").cast("double")))
 
 
@@ -106,6 +112,22 @@ def score(df: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
+def sensor_effects(rows: DataFrame, model: PipelineModel, p: str) -> DataFrame:
+    """How much each sensor adds to a row's failure probability ``p``: twelve rows for each, with ``sensor``, ``present`` and ``effect``.
+
+    The effect is ``p`` less the probability that the model gives the row without that sensor's value.
+    """
+    without = [
+        F.struct(F.lit(source).alias("sensor"), F.col(view).isNotNull().alias("present"),
+                 *[(F.lit(None).cast("double") if other == view else F.col(other)).alias(f"_{other}") for other in VIEW_SENSORS])
+        for source, view in zip(SENSORS, VIEW_SENSORS)
+    ]
+    kept = [c for c in rows.columns if c not in VIEW_SENSORS]
+    changed = rows.select(*kept, F.inline(F.array(*without))).withColumnsRenamed({f"_{v}": v for v in VIEW_SENSORS})
+    scored = failure_probability(changed, model, "_without").withColumn("effect", F.col(p) - F.col("_without"))
+    return scored.select(*kept, "sensor", "present", "effect")
+
+
 def held_out_auc(predictions: DataFrame, label: str = "failed", p: str = "p_failure") -> float | None:
     """Area under the ROC curve of ``p`` against ``label``; None if one class is missing."""
     classes = predictions.agg(F.countDistinct(label).alias("k")).first()["k"]

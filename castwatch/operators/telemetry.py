@@ -117,15 +117,14 @@ def current_readings(collection: DataFrame, as_of=None, horizon: str = DEFAULT_H
     return latest_per_key(recent(collection, as_of, horizon, bucket_seconds=bucket_seconds))
 
 
-def episodes(alarms: DataFrame, gap: str = "10 minutes") -> DataFrame:
-    """Join alarms (``id_machine``, ``created_on``, ``probability``, ``failed``) into episodes.
+def alarm_seconds(alarms: DataFrame, gap: str = "10 minutes") -> DataFrame:
+    """Alarms (``id_machine``, ``created_on``, ``probability``, ``failed``) summed by second, with the number of their episode.
 
     An alarm at most ``gap`` after the machine's previous one continues its
     episode. Alarms of a machine and second are summed first, so a chatty machine's
     window holds no more rows than there are seconds.
     """
-    at = F.unix_micros("created_on")
-    seconds = alarms.groupBy("id_machine", F.floor(at / 1_000_000).alias("second")).agg(
+    seconds = alarms.groupBy("id_machine", second_of("created_on").alias("second")).agg(
         F.min("created_on").alias("started"), F.max("created_on").alias("ended"), F.count(F.lit(1)).alias("alarms"),
         F.max("probability").alias("peak"), F.count_if(F.col("failed") == 1).alias("confirmed"),
         F.count_if(F.col("failed") == 0).alias("denied"),
@@ -133,8 +132,16 @@ def episodes(alarms: DataFrame, gap: str = "10 minutes") -> DataFrame:
     order = Window.partitionBy("id_machine").orderBy("second")
     since = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(order))
     begins = F.coalesce(since > interval_micros(gap), F.lit(True)).cast("long")
-    numbered = seconds.withColumn("begins", begins).withColumn("episode", F.sum("begins").over(order))
-    return numbered.groupBy("id_machine", "episode").agg(
+    return seconds.withColumn("begins", begins).withColumn("episode", F.sum("begins").over(order)).drop("begins")
+
+
+def second_of(time: str) -> Column:
+    return F.floor(F.unix_micros(time) / 1_000_000)
+
+
+def episodes(alarms: DataFrame, gap: str = "10 minutes") -> DataFrame:
+    """Join alarms into episodes (see :func:`alarm_seconds`)."""
+    return alarm_seconds(alarms, gap).groupBy("id_machine", "episode").agg(
         F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("alarms").alias("alarms"),
         F.max("peak").alias("peak_probability"), F.sum("confirmed").alias("confirmed"), F.sum("denied").alias("denied"),
     ).drop("episode")

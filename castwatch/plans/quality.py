@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from castwatch.operators import devices as D
+from castwatch.operators import drift
 from castwatch.operators import quality as Q
-from castwatch.plans.storage import fresh_path
+from castwatch.plans.storage import bounded_broadcast, fresh_path
+from castwatch.plans.store import stored_readings
 from castwatch.sources import tables
 
 
@@ -30,3 +33,18 @@ def malformed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def sensor_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How each sensor field arrives, over all JSON-object reading documents."""
     return Q.sensor_profile(tables.metric_docs(spark, folder))
+
+
+def model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """For each hour and sensor, how far the readings have moved from those that technicians judged.
+
+    ``distance`` is 0 if both hold the same values in the same proportions, and 1 if all values of one lie below the
+    other's. A growing distance says that the failure model should be fitted again.
+    """
+    judged = tables.failure_labels(spark, folder).select(F.col("reading_id").alias("id"), F.lit(True).alias("judged")).distinct()
+    readings = stored_readings(spark, folder).join(bounded_broadcast(judged), "id", "left")
+    values = drift.sensor_values(readings, F.coalesce("judged", F.lit(False)))
+    path = fresh_path(spark, "sensor_values")
+    # Equal values of a sensor share a part. The parts are written, as they could be cut elsewhere if computed again.
+    values.repartitionByRange("sensor", "value").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    return drift.distances(spark.read.parquet(path))

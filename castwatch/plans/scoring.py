@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from castwatch.operators import forecast
 from castwatch.operators import scoring as S
 from castwatch.operators import telemetry as T
 from castwatch.operators import devices as D
@@ -20,6 +22,9 @@ from castwatch.sources.storage import read_note, write_note
 
 log = logging.getLogger(__name__)
 
+# Models that one job fits side by side.
+FITS_AT_ONCE = 4
+
 # Models loaded by this process, by application and path.
 _LOADED: dict[tuple[str, str], PipelineModel] = {}
 
@@ -127,7 +132,7 @@ def backtest_failure_model(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns one row for each labelled reading: ``reading_id``, ``hour``, ``failed`` (the last verdict), ``trained_on``
     (readings that had arrived and been judged before the hour) and ``p_failure`` by a model fitted on these, with the
-    verdicts of that time; NULL while they lack a class. Each hour's result is written before the next model is fitted.
+    verdicts of that time; NULL while they lack a class. A few hours are worked on at a time, and each one's result is written.
     The failures warned of and missed and the false alarms of each hour are saved beside them, as ``warnings``.
     """
     target = fresh_path(spark, "failure_backtest")
@@ -138,17 +143,23 @@ def backtest_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = spark.read.parquet(f"{target}/verdicts")
     judged = verdicts.filter("not replaced")
     schema = "reading_id string, hour timestamp, failed int, trained_on bigint, p_failure double"
-    spark.createDataFrame([], schema).write.parquet(f"{target}/readings")
-    for (start,) in judged.select("hour").distinct().orderBy("hour").toLocalIterator():
-        before = F.lit(start)
+
+    def judge(start: int) -> str:
+        before = F.timestamp_seconds(F.lit(start))
         known = verdicts.filter(
             (F.col("created_on") < before) & (F.col("labeled_at") < before) & (~F.col("replaced") | (F.col("replaced_at") >= before))
         )
         n, classes = known.agg(F.count("*"), F.count_distinct("failed")).first()
         rows = judged.filter(F.col("hour") == before)
         scored = S.failure_probability(rows, S.fit_failure_model(known)) if classes == 2 else rows.withColumn("p_failure", F.lit(None).cast("double"))
-        scored.select("reading_id", "hour", "failed", F.lit(n).alias("trained_on"), "p_failure").write.mode("append").parquet(f"{target}/readings")
-    result = spark.read.schema(schema).parquet(f"{target}/readings")
+        path = f"{target}/readings/{start}"
+        scored.select("reading_id", "hour", "failed", F.lit(n).alias("trained_on"), "p_failure").write.parquet(path)
+        return path
+
+    hours = [start for (start,) in judged.select(F.unix_seconds("hour")).distinct().collect()]
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        written = list(pool.map(judge, hours))
+    result = spark.read.schema(schema).parquet(*written) if written else spark.createDataFrame([], schema)
     S.hourly_warnings(result).write.parquet(f"{target}/warnings")
     log.info("back-test saved to %s", target)
     return result
@@ -186,6 +197,65 @@ def failure_episodes(spark: SparkSession, folder: str, gap: str = "10 minutes",
     return T.episodes(alarms.withColumnRenamed("prediction_probability", "probability"), gap)
 
 
+def explain_failure_episodes(spark: SparkSession, folder: str, gap: str = "10 minutes", least: float = 0.8,
+                             model_path: str | None = None) -> DataFrame:
+    """Which sensors make the model raise each alarm episode: twelve rows for each, the strongest sensor first by ``place``.
+
+    ``effect`` is the mean of what the sensor adds to the failure probability of the episode's alarms; ``present``
+    counts the alarms that have a value of it.
+    """
+    model, _, _ = failure_model(spark, folder, model_path)
+    readings = T.flatten(stored_readings(spark, folder).filter("id_machine is not null"), keep=["created_on"])
+    alarms = S.failure_probability(readings, model).filter(F.col("p_failure") >= least)
+    seconds = T.alarm_seconds(alarms.withColumnRenamed("p_failure", "probability").withColumn("failed", F.lit(None).cast("int")), gap)
+    begun = seconds.groupBy("id_machine", "episode").agg(F.min("started").alias("started"))
+    episode = seconds.select("id_machine", "second", "episode").join(begun, ["id_machine", "episode"])
+    of_episode = alarms.withColumn("second", T.second_of("created_on")).join(episode, ["id_machine", "second"])
+    effects = S.sensor_effects(of_episode, model, "p_failure").groupBy("id_machine", "started", "sensor").agg(
+        F.count_if("present").alias("present"), F.avg("effect").alias("effect")
+    )
+    order = Window.partitionBy("id_machine", "started").orderBy(F.desc("effect"), "sensor")
+    return effects.withColumn("place", F.row_number().over(order))
+
+
+def forecast_failures(spark: SparkSession, folder: str, folds: int = 10) -> DataFrame:
+    """The chance that a machine still found healthy is found failing within the next hour.
+
+    One row for each healthy verdict that another follows within the hour: ``fails_soon`` says what came, ``p_fails_soon`` is the
+    estimate, from the machine's readings so far, of a model that learned from other machines only (NULL while those
+    lack a class). A model of all machines is saved with the estimates' area under the ROC curve, and beside it, as
+    ``forecasts``, each machine's chance as of its newest reading.
+    """
+    target = fresh_path(spark, "failure_forecast")
+    readings = T.flatten(stored_readings(spark, folder).filter("id_machine is not null"), keep=["id", "created_on"])
+    verdicts = S.latest_verdicts(tables.failure_labels(spark, folder)).withColumnRenamed("reading_id", "id")
+    asked = forecast.next_verdicts(readings.join(bounded_broadcast(verdicts), "id")).drop("failed")
+    fold = F.pmod(F.xxhash64("id_machine"), F.lit(folds)).alias("fold")
+    forecast.with_last_hour(asked, readings).select("*", F.col("fails_soon").alias("failed"), fold).write.parquet(f"{target}/examples")
+    examples, features = spark.read.parquet(f"{target}/examples"), VIEW_SENSORS + forecast.BEFORE
+    counts = {(r["fold"], r["failed"]) for r in examples.select("fold", "failed").distinct().collect()}
+
+    def estimate(k: int) -> None:
+        rows = examples.filter(F.col("fold") == k)
+        if {failed for other, failed in counts if other != k} == {0, 1}:
+            rows = S.failure_probability(rows, S.fit_failure_model(examples.filter(F.col("fold") != k), S.line(), features), "p_fails_soon")
+        else:
+            rows = rows.withColumn("p_fails_soon", F.lit(None).cast("double"))
+        rows.select("id", "id_machine", "fails_soon", "p_fails_soon").write.parquet(f"{target}/estimates/{k}")
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        list(pool.map(estimate, range(folds)))
+    estimates = spark.read.parquet(f"{target}/estimates/*")
+    if {failed for _, failed in counts} == {0, 1}:
+        model = S.fit_failure_model(examples, S.line(), features)
+        auc = S.held_out_auc(estimates.filter("p_fails_soon is not null"), "fails_soon", "p_fails_soon")
+        S.save_model(spark, model, target, {"held_out_auc": auc, "training_rows": examples.count()})
+        newest = forecast.with_last_hour(T.latest_per_key(readings).dropDuplicates(["id_machine"]), readings)
+        S.failure_probability(newest, model, "p_fails_soon").select("id_machine", F.col("created_on").alias("as_of"), "p_fails_soon").write.parquet(f"{target}/forecasts")
+        log.info("failure forecast saved to %s; area under the ROC curve %s", target, auc)
+    return estimates.withColumnRenamed("id", "reading_id")
+
+
 def scored_from(spark: SparkSession, located: DataFrame, folder: str, model_path: str | None = None) -> DataFrame:
     model, _, _ = failure_model(spark, folder, model_path)
     return S.score(located, model).select(

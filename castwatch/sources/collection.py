@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from castwatch.functions import json as J
 from castwatch.functions.time import epoch_bucket
-from castwatch.plans.storage import bounded_broadcast
 from castwatch.schemas import DEFAULT_BUCKET_SECONDS, SENSORS
 
 RAW_COLUMNS = ["id", "created_on", "load_id", "json_document"]
@@ -33,21 +32,6 @@ def first_arrivals(metric_docs: DataFrame) -> DataFrame:
     return metric_docs.groupBy("id").agg(first).select("id", *[f"first.{c}" for c in cols])
 
 
-def recent_first_arrivals(metric_docs: DataFrame, lower: Column) -> DataFrame:
-    """First arrivals whose arrival time is at or after ``lower``.
-
-    Only the recent slice is deduplicated in full. An id in that slice is then
-    dropped if it also arrived before ``lower``: history is scanned for the id
-    column alone and semi-joined against the recent ids, which are broadcast
-    when their count is within bounds. No shuffle of whole documents.
-    """
-    recent = metric_docs.filter(F.col("created_on") >= lower)
-    recent_ids = recent.select("id").distinct()
-    earlier = metric_docs.filter(F.col("created_on") < lower).select("id")
-    redelivered = earlier.join(bounded_broadcast(recent_ids), "id", "left_semi").distinct()
-    return first_arrivals(recent).join(redelivered, "id", "left_anti")
-
-
 def machine_id(parsed: Column) -> Column:
     """``$.id_machine`` exactly as written; NULL if absent or not text."""
     return J.text_at(parsed, "$.id_machine")

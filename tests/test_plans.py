@@ -1,6 +1,6 @@
 """Physical plans: pushdown, pruning and no Python in the map path."""
 
-from castwatch.plans import maps, telemetry
+from castwatch.plans import maps, scoring, telemetry
 
 from .conftest import data_dir
 
@@ -11,22 +11,24 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_map_path_has_no_python_and_pushes_the_window(spark):
-    from castwatch.plans.maps import heatmap_from_table
-    from castwatch.operators import devices as D
-    from castwatch.sources import tables
+def test_current_view_reads_only_its_time_range_and_parses_nothing(spark):
+    current = telemetry.current_metrics(spark, data_dir("sf0.01"), as_of=AS_OF)
+    plan = _plan(current)
+    assert {f.split("time_bucket=")[1].split("/")[0] for f in current.inputFiles()} == {"1772495940"}
+    assert "PartitionFilters: [isnotnull(time_bucket" in plan and "GreaterThanOrEqual(created_on" in plan
+    assert "parseJson" not in plan and "json_document" not in plan
+
 
-    folder = data_dir("sf0.01")
-    typed = D.latest_registration_points(tables.device_docs(spark, folder))
-    plan = _plan(heatmap_from_table(spark, folder, typed, as_of=AS_OF))
+def test_map_path_has_no_python_and_pushes_the_window(spark):
+    plan = _plan(maps.map_layers_at_last_arrival(spark, data_dir("sf0.01")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "GreaterThanOrEqual(created_on" in plan
-    assert "LessThan(created_on" in plan  # history is read only before the window, for ids
+    assert "GreaterThanOrEqual(created_on" in plan and "PartitionFilters: [isnotnull(time_bucket" in plan
+    assert "parseJson" not in plan
 
 
-def test_history_scan_reads_only_keys(spark):
-    plan = _plan(telemetry.latest_per_device(spark, data_dir("sf0.01"), as_of=AS_OF))
-    assert "ReadSchema: struct<id:string,created_on:timestamp>" in plan
+def test_history_reads_no_documents(spark):
+    for job in (telemetry.machine_dropouts, telemetry.current_metrics_history, scoring.score_all_readings):
+        assert "json_document" not in _plan(job(spark, data_dir("sf0.01")))
 
 
 def test_map_layers_from_one_pass(spark):

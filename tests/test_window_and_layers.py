@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from castwatch.operators import layers as L
 from castwatch.operators import telemetry as T
-from castwatch.sources.collection import first_arrivals, recent_first_arrivals, to_collection_rows
-from castwatch.functions.time import as_of_bound
+from castwatch.sources.collection import first_arrivals, to_collection_rows
 
 from .fixtures import at, metric_docs, reading
 
@@ -82,7 +81,7 @@ def test_redelivered_document_is_not_recent(spark):
     rows = [("r1", at(0, 30), 1, reading("r1", "R")), ("r1", at(1, 4), 2, reading("r1", "R")),
             ("r2", at(1, 0), 2, reading("r2", "S")), ("r2", at(1, 0), 2, reading("r2", "S"))]
     raw = metric_docs(spark, rows)
-    got = recent_first_arrivals(raw, as_of_bound(AS_OF, "10 seconds")).collect()
+    got = T.recent(first_arrivals(raw), AS_OF, "10 seconds").collect()
     assert sorted((r["id"], r["created_on"]) for r in got) == [("r2", at(1, 0))]
 
 
