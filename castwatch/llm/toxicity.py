@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -34,10 +35,11 @@ def word_features(word: str) -> list[str]:
     return [word + " ", *(word[:n] for n in BEGINNINGS if len(word) >= n)]
 
 
-def toxic_features(sample: DataFrame, support: int = 3, odds: float = 30.0, most: int = 20_000) -> dict[str, float]:
+def toxic_features(sample: DataFrame, support: int = 5, odds: float = 30.0, most: int = 20_000) -> dict[str, float]:
     """Features that mark toxic documents, with the logarithm of how much likelier they are there.
 
-    ``sample`` has ``text`` and ``label``. A feature needs ``support`` toxic documents and must be at least
+    ``sample`` has ``text`` and ``label``. A feature needs ``support`` toxic documents, as rare words are in a few of them by
+    chance, and must be at least
     ``odds`` times as frequent in toxic documents as in others. At most ``most``, the strongest, are kept.
     """
 
@@ -134,9 +136,10 @@ class SpanModel:
         return max(best, float(p.max())), spans
 
 
-def fit(chains: list[tuple[list[str], list[int]]], features: dict[str, float], epochs: int = 40, rate: float = 0.3, decay: float = 1e-4) -> SpanModel:
+def fit(chains: list[tuple[list[str], list[int]]], features: dict[str, float], epochs: int = 40, rate: float = 0.3, decay: float = 0.1) -> SpanModel:
     """Fit the field to chains of words and their 0/1 labels by maximising the penalised likelihood with Adam.
 
+    The penalty is the same however many words there are, so a feature of few examples, as in a rare language, keeps its weight.
     ``features`` names the features that get a weight. Without toxic words no word is ever tagged.
     """
     if not any(1 in y for _, y in chains):
@@ -160,14 +163,17 @@ def fit(chains: list[tuple[list[str], list[int]]], features: dict[str, float], e
         g = np.zeros_like(x)
         g[: len(index) + 1] = np.bincount(ids.ravel(), np.repeat(off.ravel(), width), len(index) + 1)
         g[-5], g[-4:] = off.sum(), (moves - seen).ravel()
-        g = g / used.sum() + decay * x
+        g = (g + decay * x) / used.sum()
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         x -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     return SpanModel({f: float(x[i]) for f, i in index.items()}, float(x[-5]), x[-4:].reshape(2, 2))
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text", folds: int = 5, size: int = 8000, chains: int = 4000) -> SpanModel:
-    """Learn from at most ``size`` labelled documents outside fold 0, and from at most ``chains`` stretches of them."""
+    """Learn from at most ``size`` labelled documents outside fold 0, and from at most ``chains`` stretches of them.
+
+    Stretches are those with a word that may be toxic, in clean documents too, and one from anywhere in each document.
+    """
     sample = training_sample(docs, labels, label, key, text, folds, size)
     features = toxic_features(sample)
 
@@ -176,11 +182,12 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
             rows = []
             for t, toxic in zip(batch["text"], batch["label"]):
                 w = lower_words(t)
+                plain = crc32(t.encode()) % max(1, -(-len(w) // CHAIN)) * CHAIN if w else 0
                 for at in range(0, len(w), CHAIN):
                     part = w[at : at + CHAIN]
-                    tags = [int(bool(toxic) and any(f in features for f in word_features(x))) for x in part]
-                    if 1 in tags or at == 0:
-                        rows.append((part, tags))
+                    marked = [any(f in features for f in word_features(x)) for x in part]
+                    if any(marked) or at == plain:
+                        rows.append((part, [int(bool(toxic) and m) for m in marked]))
             yield pd.DataFrame(rows, columns=["words", "tags"])
 
     cuts = sample.mapInPandas(cut, "words array<string>, tags array<int>").orderBy(F.xxhash64("words"), "words", "tags").limit(chains)
