@@ -37,6 +37,17 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return spark.read.schema(df.schema).parquet(path)
 
 
+ADDRESS = ("__file", "__place")
+
+
+def addressed(docs: DataFrame) -> DataFrame:
+    """``docs``, a table read from files, with two columns that name each row: its file and its place there.
+
+    Unlike numbers given in a scan, they are the same in every scan, however the files are split among tasks.
+    """
+    return docs.withColumns({"__file": F.xxhash64("_metadata.file_path"), "__place": F.col("_metadata.row_index")})
+
+
 class WordHashes(dict):
     """64-bit hashes of words, each worked out at its first use; up to 500,000 are kept."""
 

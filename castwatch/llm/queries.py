@@ -104,7 +104,7 @@ def packed_token_files(spark: SparkSession, folder: str, tokenizers: str | None
 
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the item and where it lies; clean documents have no row."""
-    return decontamination.find_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop("row")
+    return decontamination.find_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from castwatch.llm.common import stored, words
+from castwatch.llm.common import ADDRESS, addressed, stored, words
 from castwatch.llm.graph import connected_components
 
 BLOCK_BITS = 23
@@ -108,34 +108,35 @@ def links(prints: DataFrame, threshold: int) -> DataFrame:
     return copied.join(at_home, "anchor").filter(close).select("a", "b").distinct()
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, threshold: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, threshold: int = 2,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or over others.
 
     Returns one row per row of ``docs``: ``key``, ``print`` (the fingerprint as a signed long),
-    ``component`` (the smallest key in the group, null only if all keys in it are null) and ``row`` (the
-    row's number in this scan of ``docs``). Equal fingerprints are merged before any comparison, so large
+    ``component`` (the smallest key in the group, null only if all keys in it are null) and the columns
+    named in ``carry``. Equal fingerprints are merged before any comparison, so large
     groups of copies cost one row. Documents without words have fingerprint 0 and are linked like others.
     An empty table gives no rows.
     """
     each = stored(
-        docs.select(F.col(key).alias("key"), _fingerprints(text, F.lit(shingle)).alias("print"), F.monotonically_increasing_id().alias("row")),
+        docs.select(F.col(key).alias("key"), _fingerprints(text, F.lit(shingle)).alias("print"), *carry),
         "prints",
     )
     prints = each.groupBy("print").agg(F.min("key").alias("first"))
     roots = connected_components(links(prints.select("print"), threshold)).withColumnRenamed("node", "print")
     rooted = stored(prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print")), "rooted")
     groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component")), "root").select("print", "component")
-    return each.join(groups, "print").select(F.col("key").alias(key), "print", "component", "row")
+    return each.join(groups, "print").select(F.col("key").alias(key), "print", "component", *carry)
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, threshold: int = 2) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the smallest key (null last).
 
-    ``docs`` must be a table scan, as rows are matched by their number in it; so repeated keys and equal
-    rows also leave exactly one row. All columns are kept.
+    ``docs`` must be a table read from files, as rows are matched by their place there; so repeated keys and
+    equal rows also leave exactly one row. All columns are kept.
     """
-    found = near_duplicates(docs, key, text, shingle, threshold)
+    found = near_duplicates(addressed(docs), key, text, shingle, threshold, ADDRESS)
     group = F.coalesce(F.col("component").cast("string"), F.concat(F.lit("print "), "print"))
-    order = F.struct(F.col(key).isNull(), F.col(key), "row")
-    kept = found.groupBy(group.alias("group")).agg(F.min_by("row", order).alias("__row")).select("__row")
-    return docs.withColumn("__row", F.monotonically_increasing_id()).join(kept, "__row", "left_semi").drop("__row")
+    order = F.struct(F.col(key).isNull(), F.col(key), *ADDRESS)
+    kept = found.groupBy(group.alias("group")).agg(F.min_by(F.struct(*ADDRESS), order).alias("kept")).select("kept.*")
+    return addressed(docs).join(kept, [*ADDRESS], "left_semi").drop(*ADDRESS)

@@ -292,12 +292,57 @@ def test_benchmark_passages_are_found_with_substitutions(spark, docs, none, tmp_
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "d"))
     table, benchmark = spark.read.parquet(str(tmp_path / "d")), spark.createDataFrame(items, "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): (r["at_word"], r["n_words"]) for r in decontamination.find_overlaps(table, benchmark).collect()}
-    assert found == {(1, 1): (30, 40), (1, 5): (30, 40), (2, 1): (0, 40), (2, 5): (0, 40), (3, 2): (5000, 13)}
-    assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(table, benchmark).collect()) == [4, 5, 6, 7]
+    assert found == {(1, 1): (30, 40), (1, 5): (30, 40), (2, 1): (0, 40), (2, 5): (0, 40), (3, 2): (5000, 13), (6, 3): (0, 4)}
+    assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(table, benchmark).collect()) == [4, 5, 7]
     assert decontamination.find_overlaps(none, benchmark).count() == 0
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_items_of_all_lengths_equal_a_search_at_every_place(spark):
+    """Items of 1 to 20,000 words, with as many words changed as may be and one more, and texts that repeat a few words."""
+
+    def holds(text, item):
+        width = min(13, len(item))
+        most = 2 if width == 13 else 1 if width >= 8 else 0
+        stretches = [item[i : i + width] for i in range(len(item) - width + 1)]
+        return any(sum(a != b for a, b in zip(text[p : p + width], s)) <= most for s in stretches for p in range(len(text) - width + 1))
+
+    rng, items, docs = random.Random(8), {}, {}
+    for number, length in enumerate([1, 2, 5, 7, 8, 9, 11, 12, 13, 14, 30]):
+        items[number] = [f"i{number}w{k}" for k in range(length)]
+        for changes in range(4):
+            words = list(items[number])
+            for at in rng.sample(range(length), min(changes, length)):
+                words[at] = "changed"
+            docs[10 * number + changes] = prose(number, 40).split() + words + prose(changes, 20).split()
+    items |= {50: ["x"] * 20 + ["end"], 51: ["x", "y", "z"] * 10, 52: ["x"] * 9, 53: []}
+    docs |= {500: ["x"] * 60 + ["end"], 501: ["y", "z", "x"] * 30, 502: ["x"] * 12, 503: ["x"] * 8 + ["q"] + ["x"] * 9, 504: []}
+    want = {(d, i) for d, text in docs.items() for i, item in items.items() if item and holds(text, item)}
+    # One item of very many words, half of it in a document, and one long text of a single word.
+    items[60] = [f"long{k}" for k in range(20_000)]
+    docs |= {600: items[60][5000:15_000], 601: ["x"] * 20_000}
+    want |= {(600, 60), (601, 50), (601, 52)}
+    texts = [spark.createDataFrame([(k, " ".join(w)) for k, w in side.items()], "doc_id long, text string") for side in (docs, items)]
+    found = decontamination.find_overlaps(texts[0], texts[1].withColumnRenamed("doc_id", "item_id")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == want
+    assert {(r["at_word"], r["n_words"]) for r in found if r["doc_id"] == 600} == {(-5000, 10_000)}
+
+
+@pytest.mark.parametrize("drop", [simhash.drop_near_duplicates, lambda d: decontamination.drop_contaminated(d, d.limit(1).selectExpr("1L as item_id", "text"))])
+def test_rows_are_found_again_when_files_are_split_otherwise(spark, drop, tmp_path):
+    path, setting = str(tmp_path / "d"), "spark.sql.files.maxPartitionBytes"
+    spark.createDataFrame([(i, prose(i % 300, 40)) for i in range(600)], "doc_id long, text string").repartition(7).write.parquet(path)
+    kept = drop(spark.read.parquet(path))
+    want = sorted(r["doc_id"] for r in kept.collect())
+    # The result's own scan is planned with other splits than the scans that found the rows.
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2000")
+    try:
+        assert sorted(r["doc_id"] for r in kept.select("doc_id").collect()) == want and 0 < len(want) < 600
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_seeds_survive_any_two_substitutions_among_thirteen_words():
     placed = [{o + at for o in seed} for seed in decontamination.SEEDS for at in range(13 - seed[-1])]
     assert all(any(not p & set(two) for p in placed) for two in combinations(range(13), 2))
