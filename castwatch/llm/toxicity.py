@@ -35,11 +35,11 @@ def word_features(word: str) -> list[str]:
     return [word + " ", *(word[:n] for n in BEGINNINGS if len(word) >= n)]
 
 
-def toxic_features(sample: DataFrame, support: int = 5, odds: float = 30.0, most: int = 20_000) -> dict[str, float]:
+def toxic_features(sample: DataFrame, support: float = 0.003, odds: float = 30.0, most: int = 20_000) -> dict[str, float]:
     """Features that mark toxic documents, with the logarithm of how much likelier they are there.
 
-    ``sample`` has ``text`` and ``label``. A feature needs ``support`` toxic documents, as rare words are in a few of them by
-    chance, and must be at least
+    ``sample`` has ``text`` and ``label``. A feature needs toxic documents of at least the share ``support`` of the
+    sample, and five, as more rare words are in a few of them by chance the larger the sample is. It must be at least
     ``odds`` times as frequent in toxic documents as in others. At most ``most``, the strongest, are kept.
     """
 
@@ -56,7 +56,7 @@ def toxic_features(sample: DataFrame, support: int = 5, odds: float = 30.0, most
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     seen = sample.mapInPandas(count, "feature string, toxic long, docs long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
     ratio = F.log(((F.col("toxic") + 0.01) / (toxic + 1)) / ((F.col("docs") - F.col("toxic") + 0.01 + F.col("toxic") * 0.001) / (n - toxic + 1)))
-    rows = seen.filter(F.col("toxic") >= support).select("feature", ratio.alias("odds"), "toxic").filter(F.col("odds") >= float(np.log(odds)))
+    rows = seen.filter(F.col("toxic") >= max(5, support * n)).select("feature", ratio.alias("odds"), "toxic").filter(F.col("odds") >= float(np.log(odds)))
     return {r["feature"]: r["odds"] for r in rows.orderBy(F.desc("toxic"), "feature").limit(most).collect()}
 
 
