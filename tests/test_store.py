@@ -33,6 +33,16 @@ def files_of(spark, folder: str) -> dict:
     return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
 
 
+def test_appends_broadcast_no_documents(spark, scratch_dir):
+    raw = tables.metric_docs(spark, data_dir("sf0.001"))
+    layout.append_metrics(spark, raw.filter("load_id % 2 = 0"), f"{scratch_dir}/stored")
+    for path in (None, f"{scratch_dir}/stored"):
+        decision = layout.decide_append(spark, raw, path)
+        plan = spark._jvm.PythonSQLUtils.explainString(decision._jdf.queryExecution(), "formatted")
+        sent = [step for step in plan.split("\n\n") if ") BroadcastExchange" in step]
+        assert not [step for step in sent if "json_document" in step]
+
+
 def test_loads_one_by_one_in_any_order_equal_all_at_once(spark, scratch_dir):
     source = data_dir("sf0.001")
     raw = tables.metric_docs(spark, source)
