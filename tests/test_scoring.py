@@ -20,6 +20,13 @@ def test_held_out_auc(spark, folder):
     assert n == held.select("reading_id").distinct().count()
 
 
+def test_models_learn_from_all_examples_in_few_parts(spark):
+    rows = spark.range(500, numPartitions=100).select("id", (F.col("id") % 2).cast("int").alias("failed"))
+    found = S.examples(rows)
+    assert found.rdd.getNumPartitions() == S.MOST_PARTS
+    assert sorted(r["id"] for r in found.collect()) == list(range(500))
+
+
 def test_saved_model_scores_like_the_fitted_one(spark):
     folder = data_dir("sf0.01")
     model, path, _ = scoring.failure_model(spark, folder)
