@@ -6,7 +6,7 @@ from castwatch.operators import telemetry as T
 from castwatch.plans import reference_sql
 from castwatch.plans.telemetry import merge_latest, upsert_loads
 from castwatch.sources import layout, tables
-from castwatch.sources.collection import collection
+from castwatch.sources.collection import collection, first_arrivals
 
 from .compare import assert_same_bag, duckdb_rows
 from .conftest import data_dir
@@ -31,6 +31,17 @@ def test_any_order_of_loads_gives_the_same_collection(spark, scratch_dir):
     assert _rows(layout.read_collection(spark, forward)) == _rows(layout.read_collection(spark, backward))
 
 
+def test_documents_that_arrive_once_are_not_moved(spark):
+    rows = spark.range(40, numPartitions=4).select(
+        F.concat(F.lit("r"), F.greatest("id", F.lit(1))).alias("id"), F.timestamp_seconds(F.col("id") + 1).alias("created_on"),
+        F.lit(0).cast("long").alias("load_id"), F.lit("{}").alias("json_document"), F.spark_partition_id().alias("part"),
+    ).localCheckpoint()
+    found = first_arrivals(rows.drop("part")).withColumn("now", F.spark_partition_id()).join(rows.select("id", "part", "created_on"), ["id", "created_on"]).collect()
+    assert len(found) == 39  # r1 arrives twice
+    assert [r["created_on"].second for r in found if r["id"] == "r1"] == [1]
+    assert all(r["now"] == r["part"] for r in found if r["id"] != "r1")
+
+
 def test_time_filter_prunes_partitions(spark, scratch_dir):
     stored = collection(tables.metric_docs(spark, data_dir("sf0.001")))
     out = layout.partition_by_time(spark, stored, f"{scratch_dir}/p")
