@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from castwatch import streaming
 from castwatch.operators import devices as D
 from castwatch.operators import telemetry as T
 from castwatch.plans import reference_sql
@@ -90,6 +91,29 @@ def test_ingest_survives_restart_and_replay(spark, scratch_dir, folder):
     assert silent and silent | {r[0] for r in want_latest} == seen
 
 
+def _plans_written(spark, monkeypatch):
+    """From now on, the plan of every table that is written, in streams too."""
+    plans, frame = [], type(spark.range(0))
+    write = frame.write.fget
+
+    def noted(df):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted"))
+        return write(df)
+
+    monkeypatch.setattr(frame, "write", property(noted))
+    return plans
+
+
+def _broadcast_documents(plans):
+    return [step for plan in plans for step in plan.split("\n\n") if ") BroadcastExchange" in step and "json_document" in step]
+
+
+def test_ingest_broadcasts_no_documents(spark, scratch_dir, monkeypatch):
+    plans = _plans_written(spark, monkeypatch)
+    found = streaming.stream_ingest_metrics(spark, data_dir("sf0.001"), f"{scratch_dir}/fleet")
+    assert found.count() and plans and not _broadcast_documents(plans)
+
+
 def test_minute_counts_equal_batch(spark, scratch_dir):
     folder = data_dir("sf0.001")
     landing = f"{scratch_dir}/landing"
