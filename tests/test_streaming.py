@@ -126,6 +126,12 @@ def test_load_statistics_broadcast_no_documents(spark, scratch_dir, monkeypatch)
     assert found.count() and plans and not _broadcast_documents(plans)
 
 
+def test_map_layers_broadcast_no_documents(spark, scratch_dir, monkeypatch):
+    plans = _plans_written(spark, monkeypatch)
+    found = streaming.stream_map_layers(spark, data_dir("sf0.001"), f"{scratch_dir}/fleet")
+    assert found.count() and plans and not _broadcast_documents(plans)
+
+
 def test_minute_counts_equal_batch(spark, scratch_dir):
     folder = data_dir("sf0.001")
     landing = f"{scratch_dir}/landing"
