@@ -27,6 +27,25 @@ def test_models_learn_from_all_examples_in_few_parts(spark):
     assert sorted(r["id"] for r in found.collect()) == list(range(500))
 
 
+def _parts_learned_from(spark, monkeypatch, estimator, learn):
+    """How many parts of its examples a model is fitted on, without fitting it."""
+    class Seen(Exception):
+        pass
+
+    def fit(self, rows, params=None):
+        raise Seen(rows.rdd.getNumPartitions(), rows.count())
+
+    monkeypatch.setattr(estimator, "fit", fit)
+    sensors = [F.rand(1).alias(name) for name in S.FEATURES]
+    with pytest.raises(Seen) as seen:
+        learn(spark.range(500, numPartitions=100).select((F.col("id") % 2).cast("int").alias("failed"), *sensors))
+    return seen.value.args
+
+
+def test_failure_model_is_fitted_on_few_parts(spark, monkeypatch):
+    assert _parts_learned_from(spark, monkeypatch, S.Pipeline, S.fit_failure_model) == (S.MOST_PARTS, 500)
+
+
 def test_saved_model_scores_like_the_fitted_one(spark):
     folder = data_dir("sf0.01")
     model, path, _ = scoring.failure_model(spark, folder)
