@@ -46,6 +46,10 @@ def test_failure_model_is_fitted_on_few_parts(spark, monkeypatch):
     assert _parts_learned_from(spark, monkeypatch, S.Pipeline, S.fit_failure_model) == (S.MOST_PARTS, 500)
 
 
+def test_model_search_is_fitted_on_few_parts(spark, monkeypatch):
+    assert _parts_learned_from(spark, monkeypatch, S.TrainValidationSplit, S.search) == (S.MOST_PARTS, 500)
+
+
 def test_saved_model_scores_like_the_fitted_one(spark):
     folder = data_dir("sf0.01")
     model, path, _ = scoring.failure_model(spark, folder)
