@@ -4,7 +4,8 @@ Words are known by a 64-bit hash, and every word has a history of its own. Pairs
 discounted probabilities; what the discount frees goes to unseen pairs in proportion to the smoothed word
 counts, through a backoff weight that makes every history's probabilities sum to one.
 
-Counts travel and are stored as packed arrays, one row for each bucket of keys. A rare word's pairs lie in
+Counts travel and are stored as packed arrays, in rows of bounded size for each bucket of keys, and a task
+takes few buckets, so its memory doesn't grow with the corpus. A rare word's pairs lie in
 the bucket of its own count and backoff weight; a frequent word's pairs are spread over all buckets, and its
 count and weight are known to every task. Texts are scored where the tables are: each token's key goes to its
 bucket, and only sums come back.
@@ -12,13 +13,13 @@ bucket, and only sums come back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from castwatch.llm.common import WordHashes, held_out, stored
@@ -27,6 +28,8 @@ END = np.uint64(0xEF46DB3751D8E999)  # the hash of no bytes, which no word has
 SMOOTHING = 0.1
 DISCOUNTED = 5
 PORTION_TOKENS = 1 << 20
+ROW_ENTRIES = 1 << 14  # larger rows fragment the heap of Spark's JVM
+FRAME_BYTES = 1 << 22
 BLOCKS = "bucket int, keys binary, counts binary"
 PAIRS = "bucket int, keys binary, after binary, counts binary"
 
@@ -44,19 +47,50 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int32)
 
 
+def _rows(bucket: int, *columns: np.ndarray) -> Iterator[tuple]:
+    """The entries of all columns in rows of bounded size."""
+    for a in range(0, len(columns[0]), ROW_ENTRIES):
+        yield int(bucket), *(c[a : a + ROW_ENTRIES].tobytes() for c in columns)
+
+
 def _blocks(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """Deal the entries of all columns out to their buckets."""
     order = np.argsort(bucket, kind="stable")
     bucket, columns = bucket[order], [c[order] for c in columns]
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
     for a, b in zip(starts, np.append(starts[1:], len(bucket))):
-        yield int(bucket[a]), *(c[a:b].tobytes() for c in columns)
+        yield from _rows(bucket[a], *(c[a:b] for c in columns))
+
+
+def _frames(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows in frames of a few megabytes."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += sum(len(v) for v in row if isinstance(v, bytes))
+        if size >= FRAME_BYTES:
+            yield pd.DataFrame(some, columns=columns)
+            some, size = [], 0
+    if some:
+        yield pd.DataFrame(some, columns=columns)
+
+
+def _by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Group rows by bucket, with so many partitions that few buckets share one."""
+    return rows.repartition(2 * buckets, "bucket").groupBy("bucket")
 
 
 def _joined(blocks: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(blocks), kind)
 
 
+def _word_table(rows: pd.DataFrame, **values: type) -> tuple[np.ndarray, ...]:
+    """A bucket's words, sorted, and the values of the given columns."""
+    words = _joined(rows["keys"], np.uint64)
+    order = np.argsort(words)
+    return words[order], *(_joined(rows[c], kind)[order] for c, kind in values.items())
+
+
 def pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """64-bit hashes of pairs of words."""
     mixed = before * np.uint64(0x9E3779B97F4A7C15) ^ after
@@ -76,19 +110,19 @@ def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, l
 
 
 def _count_words(docs: DataFrame, buckets: int) -> DataFrame:
-    """Count all tokens: a stored table with one row for each bucket."""
+    """Count all tokens: a stored table of buckets."""
 
     def in_task(batches):
         for _, found in _portions(batches):
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pd.DataFrame(_blocks(_bucket(keys, buckets), keys, counts.astype(np.int64)), columns=["bucket", "keys", "counts"])
+            yield from _frames(_blocks(_bucket(keys, buckets), keys, counts.astype(np.int64)), ["bucket", "keys", "counts"])
 
     def merged(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         keys, place = np.unique(_joined(rows["keys"], np.uint64), return_inverse=True)
         counts = np.bincount(place, _joined(rows["counts"], np.int64)).astype(np.int64)
-        return pd.DataFrame({"bucket": [key[0]], "keys": [keys.tobytes()], "counts": [counts.tobytes()]})
+        return pd.DataFrame(_rows(key[0], keys, counts), columns=["bucket", "keys", "counts"])
 
-    return stored(docs.select("text").mapInPandas(in_task, BLOCKS).groupBy("bucket").applyInPandas(merged, BLOCKS), "words")
+    return stored(_by_bucket(docs.select("text").mapInPandas(in_task, BLOCKS), buckets).applyInPandas(merged, BLOCKS), "words")
 
 
 def _distinct_pairs(before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,23 +136,23 @@ def _distinct_pairs(before: np.ndarray, after: np.ndarray, counts: np.ndarray) -
 
 
 def _count_pairs(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFrame:
-    """Count all pairs of neighbouring tokens: a stored table with one row for each bucket."""
+    """Count all pairs of neighbouring tokens: a stored table of buckets."""
 
     def in_task(batches):
         for _, found in _portions(batches):
             after, before = np.concatenate(found), np.concatenate([np.roll(f, 1) for f in found])
             before, after, counts = _distinct_pairs(before, after, np.ones(len(after), np.int64))
-            yield pd.DataFrame(_blocks(frequent.bucket_of_pairs(before, after, buckets), before, after, counts), columns=["bucket", "keys", "after", "counts"])
+            yield from _frames(_blocks(frequent.bucket_of_pairs(before, after, buckets), before, after, counts), ["bucket", "keys", "after", "counts"])
 
     def merged(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         found = _distinct_pairs(_joined(rows["keys"], np.uint64), _joined(rows["after"], np.uint64), _joined(rows["counts"], np.int64))
-        return pd.DataFrame([(key[0], *(f.tobytes() for f in found))], columns=["bucket", "keys", "after", "counts"])
+        return pd.DataFrame(_rows(key[0], *found), columns=["bucket", "keys", "after", "counts"])
 
-    return stored(docs.select("text").mapInPandas(in_task, PAIRS).groupBy("bucket").applyInPandas(merged, PAIRS), "pairs")
+    return stored(_by_bucket(docs.select("text").mapInPandas(in_task, PAIRS), buckets).applyInPandas(merged, PAIRS), "pairs")
 
 
 def _summed(table: DataFrame, summary, schema: str, by: str) -> dict[int, tuple]:
-    """Sum ``summary`` of each bucket (a frame whose first column is ``by``) over all buckets."""
+    """Sum ``summary`` of each row (a frame whose first column is ``by``) over all rows."""
 
     def each(batches):
         for batch in batches:
@@ -212,30 +246,33 @@ def _weigh_histories(pairs: DataFrame, words: DataFrame, frequent: Frequent, dis
 
     def send(batches):
         for batch in batches:
-            for k, a, c in zip(batch["keys"], batch["after"], batch["counts"]):
-                before, after = np.frombuffer(k, np.uint64), np.frombuffer(a, np.uint64)
+            # Pairs are taken together, about half a million at a time, so that the sums of a history are few.
+            for a in range(0, len(batch), 32):
+                some = batch.iloc[a : a + 32]
+                before, after = _joined(some["keys"], np.uint64), _joined(some["after"], np.uint64)
                 known = frequent.count(after)
                 rare = known == 0
-                out = sums(before, kept(np.frombuffer(c, np.int64), discount), np.where(rare, 0, frequent.share(known)))
+                out = sums(before, kept(_joined(some["counts"], np.int64), discount), np.where(rare, 0, frequent.share(known)))
                 out += [("rare", *b, b"") for b in _blocks(_bucket(after[rare], buckets), after[rare], before[rare])]
-                yield pd.DataFrame(out, columns=columns)
+                yield from _frames(out, columns)
 
     def add_rare(rows: pd.DataFrame) -> pd.DataFrame:
         table, rare = rows[rows["kind"] == "words"], rows[rows["kind"] == "rare"]
-        counts = _look_up(_joined(rare["keys"], np.uint64), _joined(table["keys"], np.uint64), _joined(table["counts"], np.int64))
+        counts = _look_up(_joined(rare["keys"], np.uint64), *_word_table(table, counts=np.int64))
         before = _joined(rare["counts"], np.uint64)
         return pd.concat([rows[rows["kind"] != "rare"], pd.DataFrame(sums(before, np.zeros(len(before)), frequent.share(counts)), columns=columns)])
 
     def weigh(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         table, found = rows[rows["kind"] == "words"], rows[rows["kind"] == "sums"]
-        words_, counts = _joined(table["keys"], np.uint64), _joined(table["counts"], np.int64)
+        words_, counts = _word_table(table, counts=np.int64)
         place = np.searchsorted(words_, _joined(found["keys"], np.uint64))
         own, lower = (np.bincount(place, _joined(found[c], np.float64), len(words_)) for c in ("counts", "more"))
         weights = np.log10((1 - own / (counts + 1)) / np.maximum(1 - lower, frequent.share(0)))
-        return pd.DataFrame({"bucket": [key[0]], "keys": [words_.tobytes()], "counts": [counts.tobytes()], "weights": [weights.tobytes()]})
+        return pd.DataFrame(_rows(key[0], words_, counts, weights), columns=["bucket", "keys", "counts", "weights"])
 
     sent = pairs.mapInPandas(send, schema).union(words.select(F.lit("words"), "bucket", "keys", "counts", F.lit(b"")))
-    return stored(sent.groupBy("bucket").applyInPandas(add_rare, schema).groupBy("bucket").applyInPandas(weigh, BLOCKS + ", weights binary"), "histories")
+    added = _by_bucket(sent, buckets).applyInPandas(add_rare, schema)
+    return stored(_by_bucket(added, buckets).applyInPandas(weigh, BLOCKS + ", weights binary"), "histories")
 
 
 def _frequent_words(words: DataFrame, tokens: int, distinct: int, most: int) -> Frequent:
@@ -317,7 +354,7 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int =
             out += [("seen", b, chunk, None, None, k, None, d, None) for b, k, d in _blocks(_bucket(pair[seen], buckets), pair[seen], doc[seen])]
             place = frequent.bucket_of_pairs(before[other], after[other], buckets)
             out += [("pairs", b, chunk, None, None, k, a, d, None) for b, k, a, d in _blocks(place, before[other], after[other], doc[other])]
-            yield pd.DataFrame(out, columns=columns)
+            yield from _frames(out, columns)
 
     def summed(chunk: int, doc: np.ndarray, *values: np.ndarray) -> tuple:
         """A document's tokens known, its base score and its score, as far as these values go."""
@@ -330,7 +367,7 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int =
         held = pair_keys(_joined(table["keys"], np.uint64), _joined(table["after"], np.uint64))
         order = np.argsort(held)
         held, held_counts = held[order], _joined(table["counts"], np.int64)[order]
-        words_, word_counts, weights = (_joined(own[c], t) for c, t in (("keys", np.uint64), ("counts", np.int64), ("weights", np.float64)))
+        words_, word_counts, weights = _word_table(own, counts=np.int64, weights=np.float64)
         out = []
         for kind, chunk, k, a, d in rows.loc[rows["kind"].isin(["seen", "pairs"]), ["kind", "chunk", "keys", "after", "counts"]].itertuples(index=False):
             keys, doc = np.frombuffer(k, np.uint64), np.frombuffer(d, np.uint32)
@@ -354,7 +391,7 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int =
     def resolve_words(rows: pd.DataFrame) -> pd.DataFrame:
         """Look a bucket's rare words up."""
         table = rows[rows["kind"] == "word table"]
-        held, held_counts = _joined(table["keys"], np.uint64), _joined(table["counts"], np.int64)
+        held, held_counts = _word_table(table, counts=np.int64)
         out = []
         for kind, chunk, k, d in rows.loc[rows["kind"].isin(["words", "lower"]), ["kind", "chunk", "keys", "counts"]].itertuples(index=False):
             counts = _look_up(np.frombuffer(k, np.uint64), held, held_counts)
@@ -375,7 +412,8 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text", folds: int =
     sent, none = rows.mapInPandas(send, schema), F.lit(None)
     sent = sent.union(pairs.select(F.lit("pair table"), "bucket", none.cast("long"), none, none, "keys", "after", "counts", none))
     sent = sent.union(histories.select(F.lit("word table"), "bucket", none.cast("long"), none, none, "keys", none, "counts", "weights"))
-    scored = sent.groupBy("bucket").applyInPandas(resolve_pairs, schema).groupBy("bucket").applyInPandas(resolve_words, schema).groupBy("chunk").applyInPandas(
+    looked_up = _by_bucket(sent, buckets).applyInPandas(resolve_pairs, schema)
+    scored = _by_bucket(looked_up, buckets).applyInPandas(resolve_words, schema).groupBy("chunk").applyInPandas(
         assemble, "key long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
     return scored.withColumnRenamed("key", key)

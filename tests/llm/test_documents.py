@@ -174,6 +174,24 @@ def test_every_word_has_a_history_of_its_own(docs, shared_words):
     assert np.allclose(sorted(zip(found["n_tokens"], found["score"])), want)
 
 
+def test_language_model_keeps_rows_small(spark):
+    """However many words and pairs a bucket has, they come in rows of bounded size, and scores don't depend on the buckets."""
+    docs = spark.createDataFrame([(i, " ".join(f"w{(i * 400 + k) % 50_000}" for k in range(500))) for i in range(125)], "doc_id long, text string")
+    words = language_model._count_words(docs, 2)
+    frequent = language_model._frequent_words(words, 62_625, 50_001, 10)
+    for table, entries in ((words, 50_001), (language_model._count_pairs(docs, frequent, 2), 50_250)):
+        sizes = [len(r["keys"]) // 8 for r in table.collect()]
+        assert max(sizes) <= 1 << 14 and sum(sizes) == entries
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (1, 8):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(language_model.score(docs, shared_words=10).toPandas().sort_values("doc_id"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert all(np.allclose(found[0][c], found[1][c]) for c in ("n_known", "base_score", "score"))
+
+
 def test_shards_hold_equal_counts_and_the_same_mixture(docs, none):
     found = shards.interleave(docs, 4).toPandas()
     sizes = found.groupby("shard")["slot"].agg(["count", "max", "nunique"])
