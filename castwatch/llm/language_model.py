@@ -5,7 +5,7 @@ discounted probabilities; what the discount frees goes to unseen pairs in propor
 counts, through a backoff weight that makes every history's probabilities sum to one.
 
 Counts travel and are stored as packed arrays, in rows of bounded size for each bucket of keys, and a task
-takes few buckets, so its memory doesn't grow with the corpus. A rare word's pairs lie in
+takes few buckets, which keeps its memory small. A rare word's pairs lie in
 the bucket of its own count and backoff weight; a frequent word's pairs are spread over all buckets, and its
 count and weight are known to every task. Texts are scored where the tables are: each token's key goes to its
 bucket, and only sums come back.
